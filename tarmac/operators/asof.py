@@ -28,7 +28,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_PARTS = 200
 
 
@@ -37,18 +37,29 @@ def _versions(dim: DataFrame, dim_key: str, take: Mapping[str, str]) -> DataFram
         F.col(dim_key).alias("__k"),
         F.to_date("valid_from").alias("__from"),
         F.to_date("valid_to").alias("__to"),
+        F.col("valid_from").alias("__vf"),
+        F.col("valid_to").alias("__vt"),
         *[F.col(src).alias(dst) for src, dst in take.items()],
     )
 
 
-def _join(fact: DataFrame, versions: DataFrame, fact_key: str, at: str) -> DataFrame:
+def is_small(dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``broadcast_rows`` rows (counted, never assumed)."""
+    return dim.limit(broadcast_rows + 1).count() <= broadcast_rows
+
+
+def _join(fact: DataFrame, versions: DataFrame, fact_key: str, at: str, known_before: str | None = None) -> DataFrame:
     f = fact.alias("__f")
     v = versions.alias("__v")
-    cond = (
-        (F.col(f"__f.{fact_key}") == F.col("__v.__k"))
-        & (F.col(f"__f.{at}") >= F.col("__v.__from"))
-        & (F.col("__v.__to").isNull() | (F.col(f"__f.{at}") < F.col("__v.__to")))
-    )
+    to_date = F.col("__v.__to")
+    cond = (F.col(f"__f.{fact_key}") == F.col("__v.__k")) & (F.col(f"__f.{at}") >= F.col("__v.__from"))
+    if known_before is not None:
+        # the history as it stood at the row's instant: later versions unseen,
+        # versions closed after it still open
+        instant = F.col(f"__f.{known_before}")
+        cond = cond & (F.col("__v.__vf") < instant)
+        to_date = F.when(F.col("__v.__vt") < instant, to_date)
+    cond = cond & (to_date.isNull() | (F.col(f"__f.{at}") < to_date))
     out_cols = [c for c in versions.columns if not c.startswith("__")]
     return f.join(v, cond, "left").select("__f.*", *[F.col(f"__v.{c}") for c in out_cols])
 
@@ -62,16 +73,26 @@ def join_as_of(
     dim_key: str | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_parts: int = DEFAULT_HOT_PARTS,
+    small: bool | None = None,
+    known_before: str | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to the version of ``dim`` valid on ``fact[at]``.
 
     ``take`` maps dimension columns to the names they get in the output.
+    ``known_before`` names a fact column holding an instant: each row then
+    sees the history as it stood just before that instant (versions opened
+    later are invisible, versions closed later are still open), so rows
+    loaded at different times resolve in one join.
+    ``small`` passes a size check the caller already made (True: broadcast;
+    False: shuffle join with the hot-key split); None measures ``dim`` here.
     Pass materialized inputs: the size checks and the hot-key split read them
     more than once.
     """
     versions = _versions(dim, dim_key or fact_key, take)
-    if versions.count() <= broadcast_rows:
-        return _join(fact, F.broadcast(versions), fact_key, at)
+    if small is None:
+        small = is_small(dim, broadcast_rows)
+    if small:
+        return _join(fact, F.broadcast(versions), fact_key, at, known_before)
 
     total = fact.count()
     threshold = max(total // max(hot_parts, 1), 1)
@@ -83,11 +104,12 @@ def join_as_of(
     )
     hot_keys = [r[0] for r in hot.limit(hot_parts + 1).collect()]
     if not hot_keys:
-        return _join(fact, versions, fact_key, at)
+        return _join(fact, versions, fact_key, at, known_before)
     hot_versions = versions.filter(F.col("__k").isin(hot_keys))
     if hot_versions.count() > broadcast_rows:
-        return _join(fact, versions, fact_key, at)
+        return _join(fact, versions, fact_key, at, known_before)
     is_hot = F.coalesce(F.col(fact_key).isin(hot_keys), F.lit(False))
-    hot_part = _join(fact.filter(is_hot), F.broadcast(hot_versions), fact_key, at)
-    cold_part = _join(fact.filter(~is_hot), versions.filter(~F.col("__k").isin(hot_keys)), fact_key, at)
+    hot_part = _join(fact.filter(is_hot), F.broadcast(hot_versions), fact_key, at, known_before)
+    cold_part = _join(fact.filter(~is_hot), versions.filter(~F.col("__k").isin(hot_keys)), fact_key, at,
+                      known_before)
     return hot_part.unionByName(cold_part)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.scd2 import classify_runs, run_sources
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
+from tarmac.plans.sql_text import ALL_HISTORY, history_ctes, utc_date_sql, with_ctes
 from tarmac.session import prepare
 from tarmac.sources.feeds import AIRPORTS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
 from tarmac.sources.tables import materialize
@@ -224,3 +225,50 @@ def materialized_history(spark: SparkSession, root: str, spec: FeedSpec) -> Data
     """History of ``spec`` from all runs in one pass, written to the work area."""
     build = Build(spark, root, f"history-{spec.entity}")
     return materialize(build.history(spec), build.path(f"history_copy_{spec.entity}"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+def _hist_sql(spec: FeedSpec, select: str) -> str:
+    return with_ctes(history_ctes(spec)) + "\n" + select
+
+
+SNAPSHOT_PASSENGERS_SQL = _hist_sql(PASSENGERS, "SELECT * FROM passengers_hist")
+SNAPSHOT_FLIGHTS_SQL = _hist_sql(FLIGHTS, "SELECT * FROM flights_hist")
+SNAPSHOT_AIRPORTS_SQL = _hist_sql(AIRPORTS, "SELECT * FROM airports_hist")
+DIM_PASSENGERS_SQL = _hist_sql(PASSENGERS, "SELECT * FROM passengers_dim")
+DIM_FLIGHTS_SQL = _hist_sql(FLIGHTS, "SELECT * FROM flights_dim")
+DIM_AIRPORTS_SQL = _hist_sql(AIRPORTS, "SELECT * FROM airports_dim")
+
+CHANGE_DETECTION_SQL = with_ctes(ALL_HISTORY) + "\n" + " UNION ALL ".join(
+    f"""SELECT '{s.entity}' AS entity, {s.key} AS business_key, run_at,
+       CASE WHEN p_run IS NULL THEN 'new'
+            WHEN {' OR '.join(f'{c} IS DISTINCT FROM p_{c}' for c in s.tracked)} THEN 'changed'
+            ELSE 'unchanged' END AS status
+FROM {s.entity}_starts""" for s in DIMENSIONS)
+
+DIMENSION_AS_OF_SQL = _hist_sql(PASSENGERS, f"""
+SELECT passenger_id, passenger_sk, name, gender, nationality FROM passengers_dim
+WHERE {utc_date_sql('valid_from')} <= DATE '{AS_OF_DAY}'
+  AND (valid_to IS NULL OR DATE '{AS_OF_DAY}' < {utc_date_sql('valid_to')})""")
+
+CURRENT_PASSENGERS_SQL = _hist_sql(PASSENGERS, """
+SELECT passenger_id, passenger_sk, name, gender, nationality, valid_from FROM passengers_dim WHERE valid_to IS NULL""")
+
+DIMENSION_VERSION_COUNTS_SQL = with_ctes(ALL_HISTORY) + "\n" + " UNION ALL ".join(
+    f"""SELECT '{s.dimension}' AS dimension, count(*) AS keys, sum(n) AS versions, sum(o) AS open_versions,
+       count(*) FILTER (WHERE n >= 2) AS changed_keys
+FROM (SELECT {s.key}, count(*) AS n, count(*) FILTER (WHERE valid_to IS NULL) AS o FROM {s.entity}_dim GROUP BY {s.key})"""
+    for s in DIMENSIONS)
+
+NATIONALITY_TRANSITIONS_SQL = _hist_sql(PASSENGERS, """
+SELECT from_nationality, to_nationality, count(*) AS transitions, count(DISTINCT passenger_id) AS passengers
+FROM (SELECT passenger_id, lag(nationality) OVER w AS from_nationality, nationality AS to_nationality,
+             lag(valid_from) OVER w AS prev_from
+      FROM passengers_hist WINDOW w AS (PARTITION BY passenger_id ORDER BY valid_from))
+WHERE prev_from IS NOT NULL AND from_nationality IS DISTINCT FROM to_nationality
+GROUP BY ALL""")
+
+AIRPORT_NAME_COLLISIONS_SQL = _hist_sql(AIRPORTS, """
+SELECT airport_name, list_sort(list(DISTINCT airport_id)) AS airport_ids, CAST(count(DISTINCT airport_id) AS INTEGER) AS keys
+FROM airports_dim WHERE valid_to IS NULL AND airport_name IS NOT NULL
+GROUP BY airport_name HAVING count(DISTINCT airport_id) >= 2""")

@@ -48,17 +48,21 @@ CARRIED = {
 
 
 def resolve_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str = "booking_date",
-                 carry: bool = False) -> DataFrame:
+                 carry: bool = False, small: dict[str, bool] | None = None,
+                 known_before: str | None = None) -> DataFrame:
     """Swap each business id for the surrogate key of the version valid on ``at``.
 
     Passengers, then flights, then airports; each lookup is an independent
     left as-of join, so a miss on one leaves the others untouched.  With
     ``carry`` the matched versions' attributes come along (``v_`` columns).
+    ``small`` passes per-dimension broadcast decisions already measured;
+    ``known_before`` resolves each row against history as of its own instant.
     """
     out = facts
     for spec in (PASSENGERS, FLIGHTS, AIRPORTS):
         take = CARRIED[spec.entity] if carry else {spec.sk: spec.sk}
-        out = join_as_of(out, dims[spec.entity], spec.key, at, take)
+        decided = None if small is None else small.get(spec.entity)
+        out = join_as_of(out, dims[spec.entity], spec.key, at, take, small=decided, known_before=known_before)
     return out
 
 

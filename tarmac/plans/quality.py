@@ -12,6 +12,7 @@ from tarmac.functions import BOOKING_RULES, fail_fast, rule_counts, title_case
 from tarmac.operators.dedup import keep_first, keep_last
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
+from tarmac.plans.sql_text import SILVER, title_case_sql
 from tarmac.session import new_run_dir, prepare
 from tarmac.sources.feeds import ARRIVAL_ORDER, BOOKINGS, DIMENSIONS, read_feed
 from tarmac.sources.tables import empty_table, materialize, write_table
@@ -155,3 +156,52 @@ def survivors_table(spark: SparkSession, root: str) -> DataFrame:
     spark = prepare(spark)
     rows = silver.booking_survivors(read_feed(spark, root, BOOKINGS))
     return materialize(rows, f"{new_run_dir(spark, 'survivors')}/booking_survivors")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+QUARANTINE_BOOKINGS_SQL = SILVER + """
+SELECT booking_id, passenger_id, flight_id, airport_id, amount, booking_date, _source_file, _line, failed_rules
+FROM (SELECT *, list_filter([
+        CASE WHEN booking_id IS NULL THEN 'rule1' END, CASE WHEN passenger_id IS NULL THEN 'rule2' END,
+        CASE WHEN airport_id IS NULL THEN 'rule3' END, CASE WHEN flight_id IS NULL THEN 'rule4' END,
+        CASE WHEN NOT COALESCE(amount > 0, false) THEN 'rule5' END], lambda r: r IS NOT NULL) AS failed_rules
+      FROM survivors)
+WHERE len(failed_rules) > 0"""
+
+BOOKING_RULE_REPORT_SQL = SILVER + """
+SELECT rule, predicate, failing_rows FROM (
+  SELECT 'rule1' AS rule, 'booking_id is not null' AS predicate, count(*) FILTER (WHERE booking_id IS NULL) AS failing_rows FROM survivors
+  UNION ALL SELECT 'rule2', 'passenger_id is not null', count(*) FILTER (WHERE passenger_id IS NULL) FROM survivors
+  UNION ALL SELECT 'rule3', 'airport_id is not null', count(*) FILTER (WHERE airport_id IS NULL) FROM survivors
+  UNION ALL SELECT 'rule4', 'flight_id is not null', count(*) FILTER (WHERE flight_id IS NULL) FROM survivors
+  UNION ALL SELECT 'rule5', 'amount > 0', count(*) FILTER (WHERE NOT COALESCE(amount > 0, false)) FROM survivors)"""
+
+DEDUP_LATEST_BOOKING_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY booking_id) AS copies,
+         row_number() OVER (PARTITION BY booking_id ORDER BY _ingested_at DESC, _source_file DESC, _line DESC) AS rn
+  FROM booking_rows WHERE booking_id IS NOT NULL) WHERE rn = 1"""
+
+BOOKING_CORRECTIONS_SQL = """
+SELECT booking_id,
+       count(DISTINCT [passenger_id, flight_id, airport_id, amount, booking_date]) AS variants,
+       arg_min_null(amount, (_ingested_at, _source_file, _line)) AS first_amount,
+       arg_max_null(amount, (_ingested_at, _source_file, _line)) AS last_amount,
+       min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
+FROM booking_rows WHERE booking_id IS NOT NULL
+GROUP BY booking_id HAVING count(DISTINCT [passenger_id, flight_id, airport_id, amount, booking_date]) > 1"""
+
+TITLE_CASE_MAP_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{spec.table}.{c}' AS source_column, {c} AS raw_value, {title_case_sql(c)} AS clean_value, "
+    f"count(*) AS rows FROM {spec.table} WHERE {c} IS NOT NULL GROUP BY {c}"
+    for spec in DIMENSIONS for c in spec.title_cased) + ") WHERE clean_value <> raw_value"
+
+ORPHAN_BOOKINGS_SQL = SILVER + """
+SELECT booking_id,
+       passenger_id NOT IN (SELECT passenger_id FROM passenger_rows WHERE passenger_id IS NOT NULL) AS unknown_passenger,
+       flight_id NOT IN (SELECT flight_id FROM flight_rows WHERE flight_id IS NOT NULL) AS unknown_flight,
+       airport_id NOT IN (SELECT airport_id FROM airport_rows WHERE airport_id IS NOT NULL) AS unknown_airport
+FROM silver
+WHERE passenger_id NOT IN (SELECT passenger_id FROM passenger_rows WHERE passenger_id IS NOT NULL)
+   OR flight_id NOT IN (SELECT flight_id FROM flight_rows WHERE flight_id IS NOT NULL)
+   OR airport_id NOT IN (SELECT airport_id FROM airport_rows WHERE airport_id IS NOT NULL)"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import money_total
 from tarmac.operators.sizing import broadcast_if_small
 from tarmac.plans.pipeline import Build
+from tarmac.plans.sql_text import GOLD, SILVER
 from tarmac.session import prepare
 from tarmac.sources.feeds import read_manifest
 
@@ -161,3 +162,80 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
         F.max("landed_at").alias("last_landed_at"),
         F.greatest(F.max("gap"), F.when(F.max("n") > 1, F.lit(0.0))).alias("max_gap_hours"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+REVENUE_BY_NATIONALITY_AT_BOOKING_SQL = GOLD + """
+SELECT d.nationality, count(*) AS bookings, CAST(sum(CAST(f.amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM fact f LEFT JOIN passengers_dim d ON f.passenger_sk = d.passenger_sk
+GROUP BY d.nationality"""
+
+REVENUE_BY_AIRPORT_MONTH_SQL = GOLD + """
+SELECT d.airport_id, CAST(date_trunc('month', f.booking_date) AS DATE) AS month, count(*) AS bookings,
+       CAST(sum(CAST(f.amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM fact f LEFT JOIN airports_dim d ON f.airport_sk = d.airport_sk
+WHERE f.booking_date IS NOT NULL
+GROUP BY ALL"""
+
+REVENUE_BY_AIRLINE_MONTH_SQL = GOLD + """
+SELECT d.airline, CAST(date_trunc('month', f.booking_date) AS DATE) AS month, count(*) AS bookings,
+       CAST(sum(CAST(f.amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM fact f LEFT JOIN flights_dim d ON f.flight_sk = d.flight_sk
+WHERE f.booking_date IS NOT NULL
+GROUP BY ALL"""
+
+BOOKINGS_BY_ROUTE_SQL = GOLD + """
+SELECT d.origin, d.destination, count(*) AS bookings,
+       CAST(sum(CAST(f.amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN flights_dim d ON f.flight_sk = d.flight_sk
+GROUP BY ALL"""
+
+BOOKING_LEAD_TIME_SQL = GOLD + """
+SELECT d.airline, count(*) AS bookings, avg(d.flight_date - f.booking_date) AS mean_lead_days,
+       count(*) FILTER (WHERE d.flight_date - f.booking_date < 0) AS negative_lead,
+       CAST(max(d.flight_date - f.booking_date) AS INTEGER) AS max_lead_days
+FROM fact f JOIN flights_dim d ON f.flight_sk = d.flight_sk
+WHERE d.flight_date IS NOT NULL AND f.booking_date IS NOT NULL
+GROUP BY ALL"""
+
+AIRPORT_DAILY_BOOKINGS_SQL = SILVER + """
+SELECT airport_id, booking_date, count(*) AS bookings,
+       CAST(sum(CAST(amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue,
+       count(DISTINCT passenger_id) AS passengers
+FROM silver WHERE booking_date IS NOT NULL GROUP BY ALL"""
+
+PASSENGER_SPEND_SUMMARY_SQL = SILVER + """
+SELECT passenger_id, count(*) AS bookings, CAST(sum(CAST(amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_amount,
+       min(booking_date) AS first_booking_date, max(booking_date) AS last_booking_date,
+       count(DISTINCT flight_id) AS distinct_flights
+FROM silver GROUP BY passenger_id"""
+
+TOP_PASSENGERS_BY_SPEND_SQL = SILVER + """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, passenger_id) AS INTEGER) AS rank,
+       passenger_id, bookings, total_amount
+FROM (SELECT passenger_id, count(*) AS bookings,
+             CAST(sum(CAST(amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_amount
+      FROM silver GROUP BY passenger_id)
+ORDER BY total_amount DESC NULLS LAST, passenger_id LIMIT 100"""
+
+INGEST_LAG_BY_MONTH_SQL = SILVER + """
+SELECT CAST(date_trunc('month', booking_date) AS DATE) AS month, count(*) AS bookings,
+       count(*) FILTER (WHERE CAST(timezone('UTC', _ingested_at) AS DATE) - booking_date >= 3) AS late_3d,
+       count(*) FILTER (WHERE CAST(timezone('UTC', _ingested_at) AS DATE) - booking_date >= 31) AS late_31d,
+       CAST(max(CAST(timezone('UTC', _ingested_at) AS DATE) - booking_date) AS INTEGER) AS max_lag_days
+FROM silver WHERE booking_date IS NOT NULL GROUP BY ALL"""
+
+AMOUNT_OUTLIER_FLAGS_SQL = SILVER + """,
+fences AS (
+  SELECT airport_id, quantile_cont(amount, 0.75) + 3 * (quantile_cont(amount, 0.75) - quantile_cont(amount, 0.25)) AS fence
+  FROM silver WHERE amount IS NOT NULL GROUP BY airport_id)
+SELECT s.booking_id, s.airport_id, s.amount, f.fence
+FROM silver s JOIN fences f ON s.airport_id = f.airport_id WHERE s.amount > f.fence"""
+
+FEED_FRESHNESS_SQL = """
+SELECT entity, count(*) AS files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       max(gap) AS max_gap_hours
+FROM (SELECT entity, landed_at,
+             epoch(landed_at - lag(landed_at) OVER (PARTITION BY entity ORDER BY landed_at)) / 3600.0 AS gap
+      FROM landed_files)
+GROUP BY entity"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.asof import join_as_of
 from tarmac.plans.pipeline import Build
+from tarmac.plans.sql_text import GOLD, SILVER_CTES, history_ctes, utc_date_sql, with_ctes
 from tarmac.sources.feeds import DIMENSIONS, PASSENGERS, read_feed
 
 
@@ -84,3 +85,23 @@ def unresolved_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 def feed_ids(spark: SparkSession, root: str, spec) -> DataFrame:
     """Distinct business ids ever sent in a feed."""
     return read_feed(spark, root, spec).select(spec.key).distinct()
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+FACT_BOOKINGS_SQL = GOLD + "\nSELECT * FROM fact"
+
+BOOKING_NATIONALITY_AT_DATE_SQL = with_ctes(SILVER_CTES, history_ctes(PASSENGERS)) + f"""
+SELECT b.booking_id, b.passenger_id, b.booking_date, p.nationality
+FROM silver b LEFT JOIN passengers_dim p ON b.passenger_id = p.passenger_id
+  AND b.booking_date >= {utc_date_sql('p.valid_from')}
+  AND (p.valid_to IS NULL OR b.booking_date < {utc_date_sql('p.valid_to')})"""
+
+UNRESOLVED_FACT_KEYS_SQL = GOLD + ",\nresolved AS (SELECT s.passenger_id, s.flight_id, s.airport_id, f.* FROM fact f JOIN silver s USING (booking_id))\n" + \
+    "SELECT dimension, reason, count(*) AS bookings FROM (" + " UNION ALL ".join(
+        f"""SELECT '{s.dimension[:-1]}' AS dimension,
+       CASE WHEN r.booking_date IS NULL THEN 'null_date'
+            WHEN k.first_day IS NULL THEN 'unknown_key'
+            WHEN r.booking_date < k.first_day THEN 'before_history' ELSE 'other' END AS reason
+FROM resolved r LEFT JOIN (SELECT {s.key}, min({utc_date_sql('valid_from')}) AS first_day FROM {s.entity}_dim GROUP BY {s.key}) k
+  ON r.{s.key} = k.{s.key}
+WHERE r.{s.sk} IS NULL""" for s in DIMENSIONS) + ") GROUP BY ALL"
