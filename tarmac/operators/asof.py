@@ -75,6 +75,7 @@ def join_as_of(
     hot_parts: int = DEFAULT_HOT_PARTS,
     small: bool | None = None,
     known_before: str | None = None,
+    split_hot: bool = True,
 ) -> DataFrame:
     """Left-join ``fact`` to the version of ``dim`` valid on ``fact[at]``.
 
@@ -85,6 +86,8 @@ def join_as_of(
     loaded at different times resolve in one join.
     ``small`` passes a size check the caller already made (True: broadcast;
     False: shuffle join with the hot-key split); None measures ``dim`` here.
+    ``split_hot=False`` skips the hot-key split (a streaming ``fact`` cannot
+    be counted up front; adaptive skew handling still applies per batch).
     Pass materialized inputs: the size checks and the hot-key split read them
     more than once.
     """
@@ -93,6 +96,8 @@ def join_as_of(
         small = is_small(dim, broadcast_rows)
     if small:
         return _join(fact, F.broadcast(versions), fact_key, at, known_before)
+    if not split_hot:
+        return _join(fact, versions, fact_key, at, known_before)
 
     total = fact.count()
     threshold = max(total // max(hot_parts, 1), 1)

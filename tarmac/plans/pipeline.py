@@ -49,7 +49,7 @@ CARRIED = {
 
 def resolve_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str = "booking_date",
                  carry: bool = False, small: dict[str, bool] | None = None,
-                 known_before: str | None = None) -> DataFrame:
+                 known_before: str | None = None, split_hot: bool = True) -> DataFrame:
     """Swap each business id for the surrogate key of the version valid on ``at``.
 
     Passengers, then flights, then airports; each lookup is an independent
@@ -62,7 +62,8 @@ def resolve_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str = "bookin
     for spec in (PASSENGERS, FLIGHTS, AIRPORTS):
         take = CARRIED[spec.entity] if carry else {spec.sk: spec.sk}
         decided = None if small is None else small.get(spec.entity)
-        out = join_as_of(out, dims[spec.entity], spec.key, at, take, small=decided, known_before=known_before)
+        out = join_as_of(out, dims[spec.entity], spec.key, at, take, small=decided, known_before=known_before,
+                         split_hot=split_hot)
     return out
 
 
