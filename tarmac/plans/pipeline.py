@@ -7,7 +7,9 @@ steps read the written tables back, so every layer is computed once, lineage
 stays short, and a lost executor only recomputes from the last table.
 
 ``before`` restricts every feed to rows that landed before an instant, which
-is how incremental loads see "the data known at their time".
+is how incremental loads see "the data known at their time"; ``feeds``
+replaces the raw tables with rows the caller supplies (the bronze tables a
+stream wrote), and ``fold`` builds history run by run instead of in one pass.
 """
 
 from __future__ import annotations
@@ -71,9 +73,10 @@ class Build:
     """Lazily materialized layers of one pipeline build."""
 
     def __init__(self, spark: SparkSession, root: str, label: str = "build", before=None, fold: bool = False,
-                 work: str | None = None):
+                 work: str | None = None, feeds: dict[str, DataFrame] | None = None):
         self.spark = prepare(spark)
         self.root = root
+        self.feeds = feeds or {}
         self.before = before
         self.fold = fold
         self.work = work or new_run_dir(spark, label)
@@ -82,7 +85,10 @@ class Build:
 
     # raw feeds -------------------------------------------------------------
     def feed(self, spec: FeedSpec) -> DataFrame:
-        rows = read_feed(self.spark, self.root, spec)
+        """Raw rows of a feed: the given tables, or rows the caller supplied (e.g. bronze)."""
+        rows = self.feeds.get(spec.entity)
+        if rows is None:
+            rows = read_feed(self.spark, self.root, spec)
         if self.before is not None:
             rows = rows.filter(F.col("_ingested_at") < F.lit(self.before).cast("timestamp"))
         return rows
