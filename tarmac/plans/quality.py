@@ -44,7 +44,7 @@ def silver_bookings(spark: SparkSession, root: str) -> DataFrame:
     spark = prepare(spark)
     work = new_run_dir(spark, "silver-bookings-strict")
     target = f"{work}/silver_bookings"
-    survivors = silver.first_seen(silver.type_bookings(silver.drop_blank(read_feed(spark, root, BOOKINGS))))
+    survivors = silver.survivors_typed(read_feed(spark, root, BOOKINGS))
     rows = survivors.select(*silver.SILVER_BOOKING_COLUMNS, F.current_timestamp().alias("last_updated"))
     schema: StructType = rows.schema
     empty_table(spark, schema, target)
@@ -64,7 +64,7 @@ def write_silver_strict(rows: DataFrame, target: str) -> None:
 def booking_rule_report(spark: SparkSession, root: str) -> DataFrame:
     """Per rule, how many survivors of steps 1-3 break it (null counts as broken)."""
     spark = prepare(spark)
-    survivors = silver.first_seen(silver.type_bookings(silver.drop_blank(read_feed(spark, root, BOOKINGS))))
+    survivors = silver.survivors_typed(read_feed(spark, root, BOOKINGS))
     return rule_counts(survivors, BOOKING_RULES)
 
 

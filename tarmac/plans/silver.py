@@ -51,13 +51,22 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["booking_id"], list(ARRIVAL_ORDER), null_identity=("_source_file", "_line"))
 
 
+def survivors_typed(rows: DataFrame) -> DataFrame:
+    """Steps 1 to 3: blank rows dropped, values parsed, first row per booking kept.
+
+    Parsing reads and writes neither the key nor the arrival columns, so it
+    commutes with the first-row step; it runs after the shuffle, on the
+    survivors only, instead of in the scan tasks.
+    """
+    return type_bookings(first_seen(drop_blank(rows)))
+
+
 def booking_survivors(rows: DataFrame) -> DataFrame:
     """Steps 1 to 3 plus ``failed_rules`` (empty for accepted rows).
 
     Arrival columns are kept so reports can trace each survivor to its file.
     """
-    survivors = first_seen(type_bookings(drop_blank(rows)))
-    return survivors.withColumn("failed_rules", broken_rules(BOOKING_RULES))
+    return survivors_typed(rows).withColumn("failed_rules", broken_rules(BOOKING_RULES))
 
 
 def accepted(survivors: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def quarantine_rows(survivors: DataFrame) -> DataFrame:
 
 def clean_silver_bookings(rows: DataFrame) -> DataFrame:
     """Steps 1-3 without the rule check, with the silver columns only."""
-    return first_seen(type_bookings(drop_blank(rows))).select(*SILVER_BOOKING_COLUMNS)
+    return survivors_typed(rows).select(*SILVER_BOOKING_COLUMNS)
 
 
 def passes_booking_rules() -> F.Column:
