@@ -272,3 +272,20 @@ AIRPORT_NAME_COLLISIONS_SQL = _hist_sql(AIRPORTS, """
 SELECT airport_name, list_sort(list(DISTINCT airport_id)) AS airport_ids, CAST(count(DISTINCT airport_id) AS INTEGER) AS keys
 FROM airports_dim WHERE valid_to IS NULL AND airport_name IS NOT NULL
 GROUP BY airport_name HAVING count(DISTINCT airport_id) >= 2""")
+
+HISTORY_INTEGRITY_CHECK_SQL = with_ctes(ALL_HISTORY) + "\n" + " UNION ALL ".join(
+    f"""SELECT '{s.dimension}' AS dimension, 'open_versions' AS "check",
+       (SELECT count(*) FROM (SELECT {s.key} FROM {s.entity}_dim GROUP BY {s.key}
+                              HAVING count(*) FILTER (WHERE valid_to IS NULL) <> 1)) AS violations
+UNION ALL SELECT '{s.dimension}', 'overlap',
+       (SELECT count(*) FROM {s.entity}_dim x JOIN {s.entity}_dim y ON x.{s.key} = y.{s.key}
+          AND (x.valid_from, x.{s.sk}) < (y.valid_from, y.{s.sk})
+          AND x.valid_from < COALESCE(y.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+          AND y.valid_from < COALESCE(x.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00'))
+UNION ALL SELECT '{s.dimension}', 'gap',
+       (SELECT count(*) FROM (SELECT valid_from, lag(valid_to) OVER w AS prev_to, row_number() OVER w AS pos
+                              FROM {s.entity}_dim WINDOW w AS (PARTITION BY {s.key} ORDER BY valid_from, valid_to))
+        WHERE pos > 1 AND valid_from IS DISTINCT FROM prev_to)
+UNION ALL SELECT '{s.dimension}', 'duplicate_sk',
+       (SELECT count(*) FROM (SELECT {s.sk} FROM {s.entity}_dim GROUP BY {s.sk} HAVING count(*) > 1))"""
+    for s in DIMENSIONS)

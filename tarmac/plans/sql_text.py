@@ -34,6 +34,14 @@ def utc_date_sql(expr: str) -> str:
     return f"CAST(timezone('UTC', {expr}) AS DATE)"
 
 
+def silver_ctes(where: str = "TRUE", suffix: str = "") -> str:
+    """CTEs ``typed``, ``survivors`` and ``silver`` (with ``suffix``) over booking rows matching ``where``."""
+    return SILVER_CTES.replace("FROM booking_rows\n", f"FROM booking_rows WHERE ({where}) AND\n", 1) \
+        .replace("WHERE NOT (booking_id IS NULL", "NOT (booking_id IS NULL", 1) \
+        .replace("typed", f"typed{suffix}").replace("survivors", f"survivors{suffix}") \
+        .replace("silver AS", f"silver{suffix} AS")
+
+
 SILVER_CTES = f"""
 typed AS (
   SELECT booking_id, passenger_id, flight_id, airport_id,
@@ -68,9 +76,13 @@ def _clean_expr(spec: FeedSpec, col: str) -> str:
     return col
 
 
-def history_ctes(spec: FeedSpec) -> str:
-    """CTEs ``<entity>_src``, ``<entity>_hist`` and ``<entity>_dim`` for one dimension."""
-    e, key, tracked = spec.entity, spec.key, spec.tracked
+def history_ctes(spec: FeedSpec, where: str = "TRUE", suffix: str = "") -> str:
+    """CTEs ``<entity>_src``, ``<entity>_hist`` and ``<entity>_dim`` for one dimension.
+
+    ``where`` restricts the feed rows (for example to rows landed before an
+    instant) and ``suffix`` renames the CTEs so several states can coexist.
+    """
+    e, key, tracked = spec.entity + suffix, spec.key, spec.tracked
     clean = ", ".join(_clean_expr(spec, c) for c in spec.columns)
     cols = ", ".join(tracked)
     lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in tracked)
@@ -81,7 +93,7 @@ def history_ctes(spec: FeedSpec) -> str:
   SELECT run_at, {key}, {cols} FROM (
     SELECT _ingested_at AS run_at, {clean},
            row_number() OVER (PARTITION BY _ingested_at, {key} ORDER BY _source_file, _line) AS rn
-    FROM {spec.table}) WHERE rn = 1
+    FROM {spec.table} WHERE {where}) WHERE rn = 1
 ),
 {e}_starts AS (
   SELECT *, lag(run_at) OVER w AS p_run, {lags}
@@ -99,22 +111,27 @@ def history_ctes(spec: FeedSpec) -> str:
 )"""
 
 
-def _as_of_join(alias: str, spec: FeedSpec, fact: str = "b") -> str:
-    return (f"LEFT JOIN {spec.entity}_dim {alias} ON {fact}.{spec.key} = {alias}.{spec.key} "
+def _as_of_join(alias: str, spec: FeedSpec, fact: str = "b", suffix: str = "") -> str:
+    return (f"LEFT JOIN {spec.entity}{suffix}_dim {alias} ON {fact}.{spec.key} = {alias}.{spec.key} "
             f"AND {fact}.booking_date >= {utc_date_sql(f'{alias}.valid_from')} "
             f"AND ({alias}.valid_to IS NULL OR {fact}.booking_date < {utc_date_sql(f'{alias}.valid_to')})")
 
 
-FACT_CTE = f"""
-fact AS (
+def fact_cte(name: str = "fact", source: str = "silver", suffix: str = "") -> str:
+    """A fact CTE resolving ``source`` rows against the dimensions with ``suffix``."""
+    return f"""
+{name} AS (
   SELECT b.booking_id, p.passenger_sk, f.flight_sk, a.airport_sk, b.amount, b.booking_date
-  FROM silver b
-  {_as_of_join('p', PASSENGERS)}
-  {_as_of_join('f', FLIGHTS)}
-  {_as_of_join('a', AIRPORTS)}
+  FROM {source} b
+  {_as_of_join('p', PASSENGERS, suffix=suffix)}
+  {_as_of_join('f', FLIGHTS, suffix=suffix)}
+  {_as_of_join('a', AIRPORTS, suffix=suffix)}
 )"""
 
 
+FACT_CTE = fact_cte()
+
+
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 

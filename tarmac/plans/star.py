@@ -105,3 +105,8 @@ UNRESOLVED_FACT_KEYS_SQL = GOLD + ",\nresolved AS (SELECT s.passenger_id, s.flig
 FROM resolved r LEFT JOIN (SELECT {s.key}, min({utc_date_sql('valid_from')}) AS first_day FROM {s.entity}_dim GROUP BY {s.key}) k
   ON r.{s.key} = k.{s.key}
 WHERE r.{s.sk} IS NULL""" for s in DIMENSIONS) + ") GROUP BY ALL"
+
+GOLD_BUILD_SQL = GOLD + "\n" + " UNION ALL ".join(
+    [f"SELECT 'snapshot_{s.entity}' AS table_name, count(*) AS rows FROM {s.entity}_hist" for s in DIMENSIONS]
+    + [f"SELECT 'dim_{s.entity}', count(*) FROM {s.entity}_dim" for s in DIMENSIONS]
+    + ["SELECT 'fact_bookings', count(*) FROM fact"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import money_total
 from tarmac.operators.asof import is_small
 from tarmac.plans.pipeline import FACT_COLUMNS, Build, resolve_keys
+from tarmac.plans.sql_text import GOLD, SILVER, _clean_expr, title_case_sql
 from tarmac.session import read_text, write_text
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_manifest
 from tarmac.sources.landing import stream_landed
@@ -266,3 +267,82 @@ def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: in
     return judged.groupBy("booking_date").agg(
         F.count_if(~late).alias("bookings"), F.count_if(late).alias("dropped"))
 
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+BRONZE_BOOKINGS_SQL = "SELECT * FROM booking_rows"
+BRONZE_PASSENGERS_SQL = "SELECT * FROM passenger_rows"
+BRONZE_FLIGHTS_SQL = "SELECT * FROM flight_rows"
+BRONZE_AIRPORTS_SQL = "SELECT * FROM airport_rows"
+
+CSV_STREAM_SCAN_SQL = """
+SELECT m.file_name,
+       CAST(CASE WHEN m.landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 0
+                 WHEN m.landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 1
+                 WHEN m.landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 2 ELSE 3 END AS INTEGER) AS batch,
+       COALESCE(c.rows, 0) AS rows
+FROM landed_files m LEFT JOIN (SELECT _source_file, count(*) AS rows FROM booking_rows GROUP BY ALL) c
+  ON c._source_file = m.file_name
+WHERE m.entity = 'bookings'"""
+
+SILVER_AIRPORTS_SQL = f"""
+SELECT airport_id, {title_case_sql('airport_name')} AS airport_name, {title_case_sql('city')} AS city,
+       {title_case_sql('country')} AS country, _rescued_data
+FROM airport_rows"""
+
+
+def _first_row_sql(spec: FeedSpec) -> str:
+    cols = ", ".join(_clean_expr(spec, c) for c in spec.columns)
+    return f"""
+SELECT {cols}, _rescued_data FROM (
+  SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY _ingested_at, _source_file, _line) AS rn
+  FROM {spec.table}) WHERE rn = 1"""
+
+
+SILVER_FLIGHTS_SQL = _first_row_sql(FLIGHTS)
+SILVER_PASSENGERS_SQL = _first_row_sql(PASSENGERS)
+
+STREAM_DAILY_BOOKINGS_SQL = SILVER + """
+SELECT booking_date, count(*) AS bookings, CAST(sum(CAST(amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM silver GROUP BY booking_date"""
+
+STREAM_REVENUE_BY_AIRPORT_SQL = SILVER + """
+SELECT airport_id, count(*) AS bookings, CAST(sum(CAST(amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue,
+       max(_ingested_at) AS last_ingested_at
+FROM silver GROUP BY airport_id"""
+
+STREAM_FACT_BOOKINGS_SQL = GOLD + "\nSELECT * FROM fact"
+
+STREAM_FILE_QUALITY_SQL = SILVER + """,
+blank AS (
+  SELECT _source_file, count(*) AS n FROM booking_rows
+  WHERE booking_id IS NULL AND passenger_id IS NULL AND flight_id IS NULL AND airport_id IS NULL
+    AND amount IS NULL AND booking_date IS NULL GROUP BY ALL),
+per_file AS (SELECT _source_file, count(*) AS n FROM booking_rows GROUP BY ALL),
+acc AS (SELECT _source_file, count(*) AS n FROM silver GROUP BY ALL),
+quar AS (SELECT _source_file, count(*) AS n FROM survivors
+         WHERE NOT (booking_id IS NOT NULL AND passenger_id IS NOT NULL AND airport_id IS NOT NULL
+                    AND flight_id IS NOT NULL AND COALESCE(amount > 0, false)) GROUP BY ALL)
+SELECT m.file_name, COALESCE(r.n, 0) AS rows, COALESCE(b.n, 0) AS blank,
+       COALESCE(r.n, 0) - COALESCE(b.n, 0) - COALESCE(a.n, 0) - COALESCE(q.n, 0) AS repeats,
+       COALESCE(a.n, 0) AS accepted, COALESCE(q.n, 0) AS quarantined
+FROM landed_files m
+LEFT JOIN per_file r ON r._source_file = m.file_name LEFT JOIN blank b ON b._source_file = m.file_name
+LEFT JOIN acc a ON a._source_file = m.file_name LEFT JOIN quar q ON q._source_file = m.file_name
+WHERE m.entity = 'bookings'"""
+
+STREAM_LATE_ROWS_WATERMARK_SQL = SILVER + """,
+files AS (
+  SELECT m.file_name, m.landed_at, f.latest
+  FROM landed_files m LEFT JOIN (SELECT _source_file, max(booking_date) AS latest FROM silver GROUP BY ALL) f
+    ON f._source_file = m.file_name
+  WHERE m.entity = 'bookings'),
+marks AS (
+  SELECT file_name, max(latest) OVER (ORDER BY landed_at, file_name
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 DAY AS watermark
+  FROM files)
+SELECT s.booking_date,
+       count(*) FILTER (WHERE NOT COALESCE(s.booking_date < m.watermark, false)) AS bookings,
+       count(*) FILTER (WHERE COALESCE(s.booking_date < m.watermark, false)) AS dropped
+FROM silver s JOIN marks m ON m.file_name = s._source_file
+WHERE s.booking_date IS NOT NULL GROUP BY s.booking_date"""

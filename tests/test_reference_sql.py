@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tarmac.plans import history, incremental, quality, reports, star
+from tarmac.plans import history, incremental, ingest, quality, reports, serving, star
+from tarmac.streaming import jobs
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -46,6 +47,41 @@ CASES = {
     "feed_freshness": (reports.feed_freshness, reports.FEED_FRESHNESS_SQL),
 }
 
+MORE_CASES = {
+    "ingest_manifest": (ingest.ingest_manifest, ingest.INGEST_MANIFEST_SQL),
+    "schema_infer_pin": (ingest.schema_infer_pin, ingest.SCHEMA_INFER_PIN_SQL),
+    "schema_drift_report": (ingest.schema_drift_report, ingest.SCHEMA_DRIFT_REPORT_SQL),
+    "schema_rescue": (ingest.schema_rescue, ingest.SCHEMA_RESCUE_SQL),
+    "duplicate_file_delivery": (ingest.duplicate_file_delivery, ingest.DUPLICATE_FILE_DELIVERY_SQL),
+    "bronze_bookings": (jobs.bronze_bookings, jobs.BRONZE_BOOKINGS_SQL),
+    "bronze_passengers": (jobs.bronze_passengers, jobs.BRONZE_PASSENGERS_SQL),
+    "bronze_flights": (jobs.bronze_flights, jobs.BRONZE_FLIGHTS_SQL),
+    "bronze_airports": (jobs.bronze_airports, jobs.BRONZE_AIRPORTS_SQL),
+    "csv_stream_scan": (jobs.csv_stream_scan, jobs.CSV_STREAM_SCAN_SQL),
+    "silver_airports": (jobs.silver_airports, jobs.SILVER_AIRPORTS_SQL),
+    "silver_flights": (jobs.silver_flights, jobs.SILVER_FLIGHTS_SQL),
+    "silver_passengers": (jobs.silver_passengers, jobs.SILVER_PASSENGERS_SQL),
+    "stream_daily_bookings": (jobs.stream_daily_bookings, jobs.STREAM_DAILY_BOOKINGS_SQL),
+    "stream_revenue_by_airport": (jobs.stream_revenue_by_airport, jobs.STREAM_REVENUE_BY_AIRPORT_SQL),
+    "stream_fact_bookings": (jobs.stream_fact_bookings, jobs.STREAM_FACT_BOOKINGS_SQL),
+    "stream_file_quality": (jobs.stream_file_quality, jobs.STREAM_FILE_QUALITY_SQL),
+    "stream_late_rows_watermark": (jobs.stream_late_rows_watermark, jobs.STREAM_LATE_ROWS_WATERMARK_SQL),
+    "gold_build": (star.gold_build, star.GOLD_BUILD_SQL),
+    "history_integrity_check": (history.history_integrity_check, history.HISTORY_INTEGRITY_CHECK_SQL),
+    "fact_bookings_incremental": (incremental.fact_bookings_incremental, incremental.FACT_BOOKINGS_INCREMENTAL_SQL),
+    "fact_monthly_incremental": (incremental.fact_monthly_incremental, incremental.FACT_MONTHLY_INCREMENTAL_SQL),
+    "late_booking_loss": (incremental.late_booking_loss, incremental.LATE_BOOKING_LOSS_SQL),
+    "keyed_upsert_corrections": (incremental.keyed_upsert_corrections, incremental.KEYED_UPSERT_CORRECTIONS_SQL),
+    "serve_fact_bookings": (serving.serve_fact_bookings, serving.SERVE_FACT_BOOKINGS_SQL),
+    "serve_dim_passengers": (serving.serve_dim_passengers, serving.SERVE_DIM_PASSENGERS_SQL),
+    "serve_dim_flights": (serving.serve_dim_flights, serving.SERVE_DIM_FLIGHTS_SQL),
+    "serve_dim_airports": (serving.serve_dim_airports, serving.SERVE_DIM_AIRPORTS_SQL),
+    "serving_contract_check": (serving.serving_contract_check, serving.SERVING_CONTRACT_CHECK_SQL),
+    "serving_reconcile": (serving.serving_reconcile, serving.SERVING_RECONCILE_SQL),
+    "files_to_warehouse": (serving.files_to_warehouse, serving.FILES_TO_WAREHOUSE_SQL),
+}
+CASES.update(MORE_CASES)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf, name):
