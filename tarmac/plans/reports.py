@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import money_total
+from tarmac.operators.ordered import max_gap
 from tarmac.operators.sizing import broadcast_if_small
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER
@@ -147,22 +148,19 @@ def amount_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: files landed, first and last landing, and the longest silence in hours.
 
-    Gaps are taken between distinct landing instants (pre-aggregated per
-    entity); files sharing an instant give a gap of zero.
+    Gaps between consecutive landings are found per landing day and across
+    day boundaries, so no task orders an entity's whole file list; files
+    sharing an instant give a gap of zero.
     """
     spark = prepare(spark)
     landed = read_manifest(spark, root)
-    per_instant = landed.groupBy("entity", "landed_at").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("entity").orderBy("landed_at")
-    gaps = per_instant.withColumn(
-        "gap", (F.col("landed_at").cast("double") - F.lag("landed_at").over(w).cast("double")) / 3600.0)
-    return gaps.groupBy("entity").agg(
-        F.sum("n").cast("bigint").alias("files"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-        F.greatest(F.max("gap"), F.when(F.max("n") > 1, F.lit(0.0))).alias("max_gap_hours"),
-    )
-
+    summary = landed.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("files"), F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"))
+    gaps = max_gap(landed, "landed_at", F.to_date("landed_at"), ["entity"])
+    return summary.join(gaps, "entity").select(
+        "entity", "files", "first_landed_at", "last_landed_at",
+        (F.col("max_gap_seconds") / 3600.0).alias("max_gap_hours"))
 
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 REVENUE_BY_NATIONALITY_AT_BOOKING_SQL = GOLD + """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tarmac.operators.sizing import broadcast_if_small
 from tarmac.session import read_text, write_text
 from tarmac.sources.feeds import read_manifest
 
@@ -64,12 +65,13 @@ def schema_positions(manifest: DataFrame) -> DataFrame:
 def drift(manifest: DataFrame) -> DataFrame:
     """Files whose header differs from their entity's pinned header.
 
-    The pinned headers (one per entity) are joined back to the manifest; the
-    comparison is exact (case and spaces matter).
+    The pinned headers (one per entity, broadcast after a size check) are
+    joined back to the manifest; the comparison is exact (case and spaces
+    matter).
     """
     pinned = first_headers(manifest)
     files = manifest.select("file_name", "entity", F.split("header", ",").alias("names"))
-    joined = files.join(F.broadcast(pinned), "entity")
+    joined = files.join(broadcast_if_small(pinned), "entity")
     out = joined.filter(F.col("names") != F.col("pinned")).select(
         "file_name", "entity",
         F.array_sort(F.array_except("pinned", "names")).alias("missing_columns"),

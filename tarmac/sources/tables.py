@@ -68,7 +68,7 @@ class VersionedTable:
         path = self.version_path(nxt)
         write_table(df, path, "overwrite", partition_by)
         write_text(self.spark, self._marker, str(nxt))
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows to the current version in place (new files only)."""
@@ -77,4 +77,4 @@ class VersionedTable:
             return self.commit(df, partition_by)
         path = self.version_path(version)
         write_table(df, path, "append", partition_by)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

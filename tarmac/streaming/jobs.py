@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import money_total
 from tarmac.operators.asof import is_small
+from tarmac.operators.ordered import previous_max
 from tarmac.plans.pipeline import FACT_COLUMNS, Build, resolve_keys
 from tarmac.plans.sql_text import GOLD, SILVER, _clean_expr, title_case_sql
 from tarmac.session import read_text, write_text
@@ -251,8 +252,9 @@ def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: in
     Micro-batches are the landed bookings files in landing order; a batch's
     watermark is the latest event time (booking date) of all earlier batches
     minus ``lateness_days``.  The watermark per file comes from a running
-    maximum over per-file maxima (one row per file, pre-aggregated), so rows
-    are never compared pairwise; each accepted row is then counted or dropped.
+    maximum over per-file maxima (one row per file, pre-aggregated), scanned
+    per landing day and carried across days; each accepted row is then
+    counted or dropped.
     """
     build = Build(spark, root, "late-rows")
     rows = build.accepted.filter(F.col("booking_date").isNotNull()).select("booking_date", "_source_file")
@@ -260,8 +262,8 @@ def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: in
         F.col("file_name").alias("_source_file"), "landed_at")
     per_file = rows.groupBy("_source_file").agg(F.max("booking_date").alias("latest"))
     ordered = files.join(per_file, "_source_file", "left")
-    w = Window.orderBy("landed_at", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
-    marks = ordered.select("_source_file", F.date_sub(F.max("latest").over(w), lateness_days).alias("watermark"))
+    scanned = previous_max(ordered, "latest", ["landed_at", "_source_file"], F.to_date("landed_at"))
+    marks = scanned.select("_source_file", F.date_sub("previous_max", lateness_days).alias("watermark"))
     judged = rows.join(marks, "_source_file")
     late = F.col("watermark").isNotNull() & (F.col("booking_date") < F.col("watermark"))
     return judged.groupBy("booking_date").agg(

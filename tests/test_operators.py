@@ -214,3 +214,23 @@ def test_forecast_recovers_weekly_pattern(spark):
 
 def test_data_dir_is_configured(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
+
+
+def test_bucketed_scans_match_brute_force(spark):
+    from tarmac.operators.ordered import max_gap, previous_max
+    base = dt.datetime(2025, 1, 1)
+    # made-up landing times spread over several days, with ties and an empty value
+    offsets = [0, 3, 3, 27, 50, 51, 51, 120, 121, 200]
+    values = [5, None, 7, 1, 9, 2, 3, None, 4, 8]
+    rows = [("e", f"f{i:02d}", base + dt.timedelta(hours=h), v) for i, (h, v) in enumerate(zip(offsets, values))]
+    rows.append(("solo", "g00", base, 1))
+    df = spark.createDataFrame(rows, "entity string, file string, at timestamp, v long")
+    scanned = {r.file: r.previous_max for r in
+               previous_max(df, "v", ["at", "file"], F.to_date("at"), ["entity"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[2], r[1]))
+    for i, r in enumerate(ordered):
+        earlier = [x[3] for x in ordered[:i] if x[0] == r[0] and x[3] is not None]
+        assert scanned[r[1]] == (max(earlier) if earlier else None)
+    gaps = {r.entity: r.max_gap_seconds for r in max_gap(df, "at", F.to_date("at"), ["entity"]).collect()}
+    assert gaps["e"] == max(b - a for a, b in zip(offsets, offsets[1:])) * 3600.0
+    assert gaps["solo"] is None
