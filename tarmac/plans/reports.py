@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import money_total
 from tarmac.operators.ordered import max_gap
+from tarmac.operators.quantiles import exact_quantiles
 from tarmac.operators.sizing import broadcast_if_small
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER
@@ -129,16 +130,16 @@ def ingest_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
 def amount_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Accepted bookings priced above ``Q3 + 3 * IQR`` of their airport.
 
-    Quartiles are exact with linear interpolation.  The per-airport fence
+    Quartiles are exact with linear interpolation (see
+    :func:`~tarmac.operators.quantiles.exact_quantiles`).  The per-airport fence
     table has one row per airport id; it is broadcast back to the bookings
     only after its row count is checked, else joined by shuffle.
     """
     silver = Build(spark, root, "amount-outliers").silver_bookings
-    quartiles = silver.filter(F.col("amount").isNotNull()).groupBy("airport_id").agg(
-        F.percentile("amount", [0.25, 0.75]).alias("q"))
+    quartiles = exact_quantiles(silver, ["airport_id"], "amount", [0.25, 0.75])
     fences = quartiles.select(
         F.col("airport_id").alias("__airport"),
-        (F.col("q")[1] + F.lit(OUTLIER_FENCE_IQR) * (F.col("q")[1] - F.col("q")[0])).alias("fence"),
+        (F.col("q1") + F.lit(OUTLIER_FENCE_IQR) * (F.col("q1") - F.col("q0"))).alias("fence"),
     )
     fences = broadcast_if_small(fences)
     flagged = silver.join(fences, silver["airport_id"] == fences["__airport"])

@@ -234,3 +234,20 @@ def test_bucketed_scans_match_brute_force(spark):
     gaps = {r.entity: r.max_gap_seconds for r in max_gap(df, "at", F.to_date("at"), ["entity"]).collect()}
     assert gaps["e"] == max(b - a for a, b in zip(offsets, offsets[1:])) * 3600.0
     assert gaps["solo"] is None
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from tarmac.operators.quantiles import exact_quantiles
+    import random
+    rng = random.Random(7)
+    rows = [("hub", float(rng.randint(1, 40))) for _ in range(301)] + [("one", 5.0), ("two", 1.0), ("two", 4.0)]
+    rows += [("hub", None)]  # ignored
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for g in ("hub", "one", "two"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for i, p in enumerate(probs):
+            pos = (len(vals) - 1) * p
+            lo, hi = vals[int(pos // 1)], vals[min(int(-(-pos // 1)), len(vals) - 1)]
+            assert abs(got[g][f"q{i}"] - (lo + (hi - lo) * (pos - pos // 1))) < 1e-9
