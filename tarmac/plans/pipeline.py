@@ -127,9 +127,14 @@ class Build:
         return self._histories[spec.entity]
 
     def _build_history(self, spec: FeedSpec) -> DataFrame:
-        sources = materialize(self.run_sources(spec), self.path(f"run_sources_{spec.entity}"), ["run_at"])
+        """Run-by-run fold (persisted per run), or the one-pass rebuild left lazy.
+
+        The one-pass form is cheap to recompute from the feed (one shuffle on
+        the key), so only the dimension built from it is written.
+        """
         if not self.fold:
-            return materialize(scd2_rebuild(sources, spec.key, spec.tracked), self.path(f"snapshot_{spec.entity}"))
+            return scd2_rebuild(self.run_sources(spec), spec.key, spec.tracked)
+        sources = materialize(self.run_sources(spec), self.path(f"run_sources_{spec.entity}"), ["run_at"])
         return fold_runs(self.spark, sources, spec, self.path(f"snapshot_{spec.entity}"))
 
     def dimension(self, spec: FeedSpec) -> DataFrame:
