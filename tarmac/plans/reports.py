@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from tarmac.functions import money_total
 from tarmac.operators.ordered import max_gap
@@ -19,7 +20,8 @@ from tarmac.operators.sizing import broadcast_if_small
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER
 from tarmac.session import prepare
-from tarmac.sources.feeds import read_manifest
+from tarmac.operators.dedup import keep_last
+from tarmac.sources.feeds import ARRIVAL_ORDER, PASSENGERS, read_manifest
 
 REVENUE = "decimal(20,2)"
 TOP_PASSENGERS = 100
@@ -238,3 +240,36 @@ FROM (SELECT entity, landed_at,
              epoch(landed_at - lag(landed_at) OVER (PARTITION BY entity ORDER BY landed_at)) / 3600.0 AS gap
       FROM landed_files)
 GROUP BY entity"""
+
+
+def revenue_by_loyalty_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted bookings and revenue by each passenger's latest loyalty tier.
+
+    The tier is not a pinned passenger column: it arrives only in files whose
+    header added it, so it is read from the rescued JSON of passenger rows.
+    Each passenger's latest non-null tier (arrival order) is joined to
+    bookings pre-aggregated per passenger, so the join carries one row per
+    passenger on each side; passengers without a tier form the null group.
+    """
+    build = Build(spark, root, "loyalty-tier")
+    rows = build.feed(PASSENGERS)
+    tier = F.from_json("_rescued_data", MapType(StringType(), StringType()))["loyalty_tier"]
+    tiers = keep_last(rows.withColumn("loyalty_tier", tier).filter(F.col("loyalty_tier").isNotNull()),
+                      ["passenger_id"], list(ARRIVAL_ORDER)).select("passenger_id", "loyalty_tier")
+    per_passenger = build.silver_bookings.groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("n"), money_total("amount").alias("r"))
+    joined = per_passenger.join(tiers, "passenger_id", "left")
+    return joined.groupBy("loyalty_tier").agg(
+        F.sum("n").cast("bigint").alias("bookings"), F.sum("r").cast(REVENUE).alias("revenue"),
+        F.count(F.lit(1)).alias("passengers"))
+
+
+REVENUE_BY_LOYALTY_TIER_SQL = SILVER + """,
+tiers AS (
+  SELECT passenger_id, arg_max(_rescued_data ->> '$.loyalty_tier', (_ingested_at, _source_file, _line)) AS loyalty_tier
+  FROM passenger_rows WHERE (_rescued_data ->> '$.loyalty_tier') IS NOT NULL GROUP BY passenger_id),
+per_passenger AS (
+  SELECT passenger_id, count(*) AS n, sum(CAST(amount AS DECIMAL(10,2))) AS r FROM silver GROUP BY passenger_id)
+SELECT t.loyalty_tier, sum(p.n) AS bookings, CAST(sum(p.r) AS DECIMAL(20,2)) AS revenue, count(*) AS passengers
+FROM per_passenger p LEFT JOIN tiers t USING (passenger_id)
+GROUP BY t.loyalty_tier"""

@@ -79,6 +79,7 @@ MORE_CASES = {
     "serving_contract_check": (serving.serving_contract_check, serving.SERVING_CONTRACT_CHECK_SQL),
     "serving_reconcile": (serving.serving_reconcile, serving.SERVING_RECONCILE_SQL),
     "files_to_warehouse": (serving.files_to_warehouse, serving.FILES_TO_WAREHOUSE_SQL),
+    "revenue_by_loyalty_tier": (reports.revenue_by_loyalty_tier, reports.REVENUE_BY_LOYALTY_TIER_SQL),
 }
 CASES.update(MORE_CASES)
 
