@@ -11,7 +11,6 @@ from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import ALL_HISTORY, history_ctes, utc_date_sql, with_ctes
 from tarmac.session import prepare
 from tarmac.sources.feeds import AIRPORTS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
-from tarmac.sources.tables import materialize
 
 AS_OF_DAY = "2025-02-15"
 
@@ -221,12 +220,6 @@ def airport_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     return grouped.filter(F.col("keys") >= 2)
 
 
-def materialized_history(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    """History of ``spec`` from all runs in one pass, written to the work area."""
-    build = Build(spark, root, f"history-{spec.entity}")
-    return materialize(build.history(spec), build.path(f"history_copy_{spec.entity}"))
-
-
 # Reference SQL (DuckDB over the raw tables) stating what each job returns.
 def _hist_sql(spec: FeedSpec, select: str) -> str:
     return with_ctes(history_ctes(spec)) + "\n" + select

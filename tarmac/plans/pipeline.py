@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import surrogate_key
 from tarmac.operators.asof import join_as_of
-from tarmac.operators.scd2 import as_of_history, run_sources, scd2_merge, scd2_rebuild
+from tarmac.operators.scd2 import run_sources, scd2_merge, scd2_rebuild
 from tarmac.plans import silver
 from tarmac.session import new_run_dir, path_exists, prepare
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
@@ -144,13 +144,6 @@ class Build:
                 dimension_rows(self.history(spec), spec), self.path(f"dim_{spec.entity}"))
         return self._dimensions[spec.entity]
 
-    def dimensions_as_of(self, instant) -> dict[str, DataFrame]:
-        """Dimensions as they stood before ``instant`` (versions are causal)."""
-        return {
-            spec.entity: dimension_rows(as_of_history(self.history(spec), instant), spec)
-            for spec in DIMENSIONS
-        }
-
     # fact ----------------------------------------------------------------------
     @cached_property
     def resolved(self) -> DataFrame:

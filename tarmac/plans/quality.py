@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.functions import BOOKING_RULES, fail_fast, rule_counts, title_case
-from tarmac.operators.dedup import keep_first, keep_last
+from tarmac.operators.dedup import keep_last
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import SILVER, title_case_sql
 from tarmac.session import new_run_dir, prepare
 from tarmac.sources.feeds import ARRIVAL_ORDER, BOOKINGS, DIMENSIONS, read_feed
-from tarmac.sources.tables import empty_table, materialize, write_table
+from tarmac.sources.tables import empty_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -146,18 +146,6 @@ def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
         .select("booking_id", "unknown_passenger", "unknown_flight", "unknown_airport")
 
 
-def first_row_per_booking(rows: DataFrame) -> DataFrame:
-    """Earliest raw row of each non-null booking id (arrival order)."""
-    return keep_first(rows.filter(F.col("booking_id").isNotNull()), ["booking_id"], list(ARRIVAL_ORDER))
-
-
-def survivors_table(spark: SparkSession, root: str) -> DataFrame:
-    """Steps 1-3 survivors with ``failed_rules``, materialized in the work area."""
-    spark = prepare(spark)
-    rows = silver.booking_survivors(read_feed(spark, root, BOOKINGS))
-    return materialize(rows, f"{new_run_dir(spark, 'survivors')}/booking_survivors")
-
-
 # Reference SQL (DuckDB over the raw tables) stating what each job returns.
 QUARANTINE_BOOKINGS_SQL = SILVER + """
 SELECT booking_id, passenger_id, flight_id, airport_id, amount, booking_date, _source_file, _line, failed_rules

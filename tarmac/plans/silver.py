@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import BOOKING_RULES, all_pass, broken_rules, parse_amount, parse_iso_date, title_case
+from tarmac.functions import BOOKING_RULES, broken_rules, parse_amount, parse_iso_date, title_case
 from tarmac.operators.dedup import keep_first
 from tarmac.sources.feeds import ARRIVAL_ORDER, BOOKINGS, FeedSpec
 
@@ -87,15 +87,6 @@ def quarantine_rows(survivors: DataFrame) -> DataFrame:
     return rejected(survivors).select(*QUARANTINE_COLUMNS)
 
 
-def clean_silver_bookings(rows: DataFrame) -> DataFrame:
-    """Steps 1-3 without the rule check, with the silver columns only."""
-    return survivors_typed(rows).select(*SILVER_BOOKING_COLUMNS)
-
-
-def passes_booking_rules() -> F.Column:
-    return all_pass(BOOKING_RULES)
-
-
 def clean_dimension(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Title-case and date-parse a dimension feed; other columns pass through."""
     changes = {c: title_case(c) for c in spec.title_cased}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.asof import join_as_of
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER_CTES, history_ctes, utc_date_sql, with_ctes
-from tarmac.sources.feeds import DIMENSIONS, PASSENGERS, read_feed
+from tarmac.sources.feeds import DIMENSIONS, PASSENGERS
 
 
 def fact_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -82,11 +82,6 @@ def unresolved_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("dimension", "reason").agg(F.count(F.lit(1)).alias("bookings"))
 
 
-def feed_ids(spark: SparkSession, root: str, spec) -> DataFrame:
-    """Distinct business ids ever sent in a feed."""
-    return read_feed(spark, root, spec).select(spec.key).distinct()
-
-
 # Reference SQL (DuckDB over the raw tables) stating what each job returns.
 FACT_BOOKINGS_SQL = GOLD + "\nSELECT * FROM fact"
 

@@ -65,10 +65,6 @@ def bronze_hop(spark: SparkSession, landing: str, spec: FeedSpec, pinned: Sequen
     run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
 
 
-def read_bronze(spark: SparkSession, target: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
-
-
 def first_seen(stream: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER,
                null_identity: Sequence[str] = ("_source_file", "_line")) -> DataFrame:
     """Streaming first-wins: per key, the earliest row ever seen, with ``__new``.
