@@ -3,22 +3,22 @@
 The manifest (``landed_files``) lists every delivered file with its entity,
 landing time and header line.  Landing writes each listed file's lines under
 ``<landing>/<entity>/`` in a generic, header-independent layout: the fields
-as a map from the file's own column names (header order) to text, plus the
-file name, line number and landing time.  A file whose header drifts (extra,
-missing or reordered columns) therefore lands without any schema change, and
-the bronze hop decides later which names are known.
-
-Landing is one Spark job per call: rows are matched to their manifest entry
-by file name (the manifest is broadcast only when its size is checked), the
-field maps are built with JVM expressions, and files are written partitioned
-by file so each lands under its own name.  ``after``/``before`` land only
+as a map from column name to text (the feed's known columns, then any other
+columns the file had, in their original order), plus the file name, line
+number and landing time.  A file whose header drifts (extra, missing or
+reordered columns) therefore lands without any schema change, and the bronze
+hop decides later which names are known.
+
+Landing is one Spark job per call: rows of listed files are kept by a
+semi-join with the manifest, the field maps are built with JVM expressions,
+and files are written partitioned by file so each lands under its own name.  ``after``/``before`` land only
 files whose ``landed_at`` falls in that window, which is how a schedule of
 arrivals is replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, TimestampType
 
@@ -39,28 +39,21 @@ def entity_dir(landing: str, spec: FeedSpec) -> str:
     return f"{landing.rstrip('/')}/{spec.entity}"
 
 
-def _field_value(spec: FeedSpec, name: Column) -> Column:
-    """The text a row held under header column ``name``.
+def landed_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Feed rows of the listed files, in the landed layout.
 
-    Known columns come from the row itself; any other header column comes
-    from the row's rescued JSON object.
+    The field map holds the feed's known columns (null when the file lacked
+    them) followed by the fields the file had beyond them, in their original
+    order.  Rows are kept only for files listed in ``manifest`` (a semi-join;
+    the manifest is broadcast only when its size is checked).
     """
-    expr = F.from_json(F.col("_rescued_data"), MapType(StringType(), StringType()))[name]
-    for c in reversed(spec.columns):
-        expr = F.when(name == F.lit(c), F.col(c)).otherwise(expr)
-    return expr
-
-
-def landed_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Feed rows in the landed layout, matched to their manifest entry."""
-    files = manifest.filter(F.col("entity") == spec.entity).select(
-        F.col("file_name").alias("_source_file"), F.split("header", ",").alias("__names"))
-    joined = rows.join(broadcast_if_small(files), "_source_file")
-    values = F.transform(F.col("__names"), lambda n: _field_value(spec, n))
-    return joined.select(
-        F.map_from_arrays(F.col("__names"), values).alias("fields"),
-        "_source_file", "_line", "_ingested_at", F.col("_source_file").alias("file"),
-    )
+    files = manifest.filter(F.col("entity") == spec.entity).select(F.col("file_name").alias("_source_file"))
+    listed = rows.join(broadcast_if_small(files), "_source_file", "left_semi")
+    known = F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))])
+    extra = F.from_json(F.col("_rescued_data"), MapType(StringType(), StringType()))
+    fields = F.when(F.col("_rescued_data").isNull(), known).otherwise(F.map_concat(known, extra))
+    return listed.select(fields.alias("fields"), "_source_file", "_line", "_ingested_at",
+                         F.col("_source_file").alias("file"))
 
 
 def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=None, before=None) -> int:
@@ -76,7 +69,11 @@ def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=
         manifest = manifest.filter(F.col("landed_at") < F.lit(before).cast("timestamp"))
     rows = read_feed(spark, root, spec)
     landed = landed_rows(rows, manifest, spec)
-    landed.write.mode("append").partitionBy("file").parquet(entity_dir(landing, spec))
+    # contiguous ranges of (file, line): sorting for the per-file write runs in
+    # parallel, and a very large file is written by several tasks
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    landed.repartitionByRange(parts, "file", "_line").write.mode("append").partitionBy("file") \
+        .parquet(entity_dir(landing, spec))
     return manifest.count()
 
 
