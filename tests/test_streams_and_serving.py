@@ -6,6 +6,7 @@ Rows built here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,17 @@ def test_reconcile_reports_doubled_appends(spark, sf):
     store.publish(dim, "dim_passengers")
     r = multiset_diff(conform(dim, "dim_passengers"), store.read("dim_passengers")).collect()[0]
     assert (r.served_rows, r.missing_rows, r.extra_rows) == (2 * r.gold_rows, 0, r.gold_rows)
+
+
+def test_state_store_choice_follows_feed_size(spark, sf):
+    from tarmac.streaming.chain import (DEFAULT_STATE_PROVIDER, ROCKSDB_STATE_PROVIDER, STATE_PROVIDER_CONF,
+                                        use_rocksdb_state)
+    before = spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER)
+    try:
+        spark.conf.set(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER)
+        use_rocksdb_state(spark, os.path.join(sf, "booking_rows.parquet"))
+        assert spark.conf.get(STATE_PROVIDER_CONF) == DEFAULT_STATE_PROVIDER
+        use_rocksdb_state(spark, os.path.join(sf, "booking_rows.parquet"), from_bytes=1)
+        assert spark.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_STATE_PROVIDER
+    finally:
+        spark.conf.set(STATE_PROVIDER_CONF, before)
