@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.scd2 import classify_runs, run_sources
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
-from tarmac.plans.sql_text import ALL_HISTORY, history_ctes, utc_date_sql, with_ctes
+from tarmac.plans.sql_text import ALL_HISTORY, _clean_expr, history_ctes, utc_date_sql, with_ctes
 from tarmac.session import prepare
 from tarmac.sources.feeds import AIRPORTS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
 
@@ -282,3 +282,30 @@ UNION ALL SELECT '{s.dimension}', 'gap',
 UNION ALL SELECT '{s.dimension}', 'duplicate_sk',
        (SELECT count(*) FROM (SELECT {s.sk} FROM {s.entity}_dim GROUP BY {s.sk} HAVING count(*) > 1))"""
     for s in DIMENSIONS)
+
+
+def _case_only_sql(spec: FeedSpec) -> str:
+    clean = ", ".join(f"{_clean_expr(spec, c)}" for c in spec.tracked)
+    raw = ", ".join(f"{c} AS raw_{c}" for c in spec.tracked)
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM p_{c}" for c in spec.tracked)
+    raw_struct = "{" + ", ".join(f"'{c}': raw_{c}" for c in spec.tracked) + "}"
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in spec.tracked)
+    return f"""
+SELECT '{spec.dimension}' AS entity, count(*) FILTER (WHERE status = 'unchanged' AND opener IS DISTINCT FROM raw_now) AS rows
+FROM (
+  SELECT *, {raw_struct} AS raw_now,
+         last_value(CASE WHEN status <> 'unchanged' THEN {raw_struct} END IGNORE NULLS) OVER (
+           PARTITION BY {spec.key} ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opener
+  FROM (
+    SELECT *, CASE WHEN p_run IS NULL THEN 'new' WHEN NOT ({same}) THEN 'changed' ELSE 'unchanged' END AS status
+    FROM (
+      SELECT *, lag(run_at) OVER w AS p_run, {lags}
+      FROM (
+        SELECT run_at, {spec.key}, {", ".join(spec.tracked)}, {", ".join(f"raw_{c}" for c in spec.tracked)} FROM (
+          SELECT _ingested_at AS run_at, {spec.key}, {clean}, {raw},
+                 row_number() OVER (PARTITION BY _ingested_at, {spec.key} ORDER BY _source_file, _line) AS rn
+          FROM {spec.table}) WHERE rn = 1)
+      WINDOW w AS (PARTITION BY {spec.key} ORDER BY run_at))))"""
+
+
+CASE_ONLY_CHANGES_SQL = " UNION ALL ".join(_case_only_sql(s) for s in DIMENSIONS)

@@ -80,6 +80,7 @@ MORE_CASES = {
     "serving_reconcile": (serving.serving_reconcile, serving.SERVING_RECONCILE_SQL),
     "files_to_warehouse": (serving.files_to_warehouse, serving.FILES_TO_WAREHOUSE_SQL),
     "revenue_by_loyalty_tier": (reports.revenue_by_loyalty_tier, reports.REVENUE_BY_LOYALTY_TIER_SQL),
+    "case_only_changes": (history.case_only_changes, history.CASE_ONLY_CHANGES_SQL),
 }
 CASES.update(MORE_CASES)
 
