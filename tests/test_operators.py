@@ -251,3 +251,19 @@ def test_exact_quantiles_match_brute_force(spark):
             pos = (len(vals) - 1) * p
             lo, hi = vals[int(pos // 1)], vals[min(int(-(-pos // 1)), len(vals) - 1)]
             assert abs(got[g][f"q{i}"] - (lo + (hi - lo) * (pos - pos // 1))) < 1e-9
+
+
+@pytest.mark.parametrize("mode", ["broadcast", "shuffle"])
+def test_fact_plan_has_no_nested_loop_or_python(spark, sf, mode):
+    from tarmac.plans.pipeline import Build, resolve_keys
+    from tarmac.sources.feeds import DIMENSIONS
+    build = Build(spark, sf, "test-plan")
+    dims = {s.entity: build.dimension(s) for s in DIMENSIONS}
+    small = {s.entity: mode == "broadcast" for s in DIMENSIONS}
+    facts = build.silver_bookings.select("booking_id", "passenger_id", "flight_id", "airport_id", "amount",
+                                         "booking_date")
+    plan = resolve_keys(facts, dims, carry=True, small=small, split_hot=False)._jdf.queryExecution() \
+        .executedPlan().toString()
+    for bad in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "PythonUDF"):
+        assert bad not in plan
+    assert any(j in plan for j in ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin"))
