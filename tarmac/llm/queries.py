@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.bpe import Vocabulary, decode_ids, encode_texts
 from tarmac.llm.contamination import contamination
 from tarmac.llm.exact_copies import exact_copies
 from tarmac.llm.near_copies import near_copies
+from tarmac.llm.pseudonyms import pseudonymise
+from tarmac.llm.quality import QualityModel, quality_score, train_quality
 from tarmac.llm.repeated_passages import repeated_passages
+from tarmac.llm.token_counts import load_pieces, token_counts
 from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.llm.url_filter import filter_urls
 from tarmac.session import new_run_dir
 from tarmac.sources.feeds import read_table
 
+# Hosts and paths that are blocked or allowed whatever the URL looks like.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+GOOD = 0.7  # the score from which a text counts as good
+
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one of its group of equal texts that stays."""
@@ -58,3 +66,35 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the benchmark items it holds and how much of it they cover."""
     found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "items")
+
+
+def held_out() -> Column:
+    """The quarter of documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_quality_model(spark: SparkSession, root: str) -> QualityModel:
+    """The quality classifier, trained on labelled documents that aren't held out."""
+    return train_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels").where(~held_out()))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its quality score and verdict."""
+    model = document_quality_model(spark, root)
+    scored = read_table(spark, root, "documents").select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with the verdict on its URL."""
+    return filter_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def document_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal values replaced; PSEUDONYM_KEY, if set, is the secret key."""
+    return pseudonymise(read_table(spark, root, "documents"), os.environ.get("PSEUDONYM_KEY", "not secret"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its length in words and tokens."""
+    return token_counts(read_table(spark, root, "documents"), load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))

@@ -82,15 +82,20 @@ SPACED_LOWER = Alphabet(WHITE_SPACE, fold_case=True)
 ALPHANUMERIC_LOWER = Alphabet(bytes([*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]), fold_case=True)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array of texts, null as empty, and where each text begins and the last ends."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data and edges[-1] > edges[0] else np.zeros(0, np.uint8)
+    return raw, edges - edges[0]
+
+
 class Words:
     """The words of an array of texts: ``hashes``, and ``first[i]:first[i+1]`` for text i."""
 
     def __init__(self, texts: pa.Array, alphabet: Alphabet):
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data and edges[-1] > edges[0] else np.zeros(0, np.uint8)
-        edges = edges - edges[0]
+        raw, edges = text_bytes(texts)
         inside = alphabet.in_word[raw]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
