@@ -11,9 +11,9 @@ MONEY_LIMIT = 100_000_000
 
 
 def to_money(c: Column | str) -> Column:
-    """The double amount rounded half up to two decimals; null if it does not fit."""
+    """The double amount rounded half up to two decimals; one that does not fit is an error."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast(MONEY)
+    return col.cast(MONEY)
 
 
 def money_total(c: Column | str) -> Column:

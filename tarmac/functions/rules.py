@@ -46,6 +46,9 @@ def broken_rules(rules: Mapping[str, str]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
+BROKEN_RULE = "expectation failed on"  # begins the message of every error that a broken rule raises
+
+
 def fail_fast(df: DataFrame, rules: Mapping[str, str], table: str = "table") -> DataFrame:
     """Pass rows through, raising an error that names the first broken rule.
 
@@ -56,7 +59,7 @@ def fail_fast(df: DataFrame, rules: Mapping[str, str], table: str = "table") ->
     first_broken = F.coalesce(
         *[F.when(~rule_passes(rules[n]), F.lit(f"{n} ({rules[n]})")) for n in names]
     )
-    message = F.concat(F.lit(f"expectation failed on {table}: rule "), first_broken)
+    message = F.concat(F.lit(f"{BROKEN_RULE} {table}: rule "), first_broken)
     return df.filter(F.when(all_pass(rules), F.lit(True)).otherwise(F.raise_error(message)))
 
 

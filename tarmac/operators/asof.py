@@ -10,11 +10,10 @@ Join strategy, chosen per call:
 
 * a dimension whose version count is at most ``broadcast_rows`` is broadcast
   (its size is checked first, never assumed);
-* otherwise the join shuffles on the key, except for hot keys - keys holding
-  more than ``1 / hot_parts`` of the fact rows.  Their fact rows join a
-  broadcast copy of just their versions, so one hot passenger or flight never
-  lands in a single reduce task.  The hot-key set is bounded by
-  ``hot_parts`` and its versions are counted before broadcasting.
+* otherwise the join shuffles on the key.  Rows of hot keys - keys holding more
+  than ``1 / hot_parts`` of the fact rows - are spread over SALTS tasks, each of
+  which gets a copy of these keys' versions, so one hot passenger or flight never
+  lands in a single task.  The fact is read once and joined once.
 
 The key equality stays a top-level conjunct, so Spark plans a hash or
 sort-merge join with the date range as a residual condition, never a nested
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_PARTS = 200
+SALTS = 32
 
 
 def _versions(dim: DataFrame, dim_key: str, take: Mapping[str, str]) -> DataFrame:
@@ -48,6 +48,13 @@ def is_small(dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bo
     return dim.limit(broadcast_rows + 1).count() <= broadcast_rows
 
 
+def hot_keys(fact: DataFrame, key: str, hot_parts: int = DEFAULT_HOT_PARTS) -> list:
+    """Keys holding more than ``1 / hot_parts`` of the rows; there are fewer than ``hot_parts``."""
+    counts = fact.groupBy(key).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[0] for r in counts.filter(F.col(key).isNotNull() & (F.col("count") > max(total // hot_parts, 1))).collect()]
+
+
 def _join(fact: DataFrame, versions: DataFrame, fact_key: str, at: str, known_before: str | None = None) -> DataFrame:
     f = fact.alias("__f")
     v = versions.alias("__v")
@@ -60,6 +67,8 @@ def _join(fact: DataFrame, versions: DataFrame, fact_key: str, at: str, known_be
         cond = cond & (F.col("__v.__vf") < instant)
         to_date = F.when(F.col("__v.__vt") < instant, to_date)
     cond = cond & (to_date.isNull() | (F.col(f"__f.{at}") < to_date))
+    if "__salt" in fact.columns:
+        cond = cond & (F.col("__f.__salt") == F.col("__v.__salt"))
     out_cols = [c for c in versions.columns if not c.startswith("__")]
     return f.join(v, cond, "left").select("__f.*", *[F.col(f"__v.{c}") for c in out_cols])
 
@@ -76,6 +85,7 @@ def join_as_of(
     small: bool | None = None,
     known_before: str | None = None,
     split_hot: bool = True,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to the version of ``dim`` valid on ``fact[at]``.
 
@@ -88,33 +98,19 @@ def join_as_of(
     False: shuffle join with the hot-key split); None measures ``dim`` here.
     ``split_hot=False`` skips the hot-key split (a streaming ``fact`` cannot
     be counted up front; adaptive skew handling still applies per batch).
-    Pass materialized inputs: the size checks and the hot-key split read them
-    more than once.
+    ``hot`` passes hot keys found beforehand; None counts the keys of ``fact``,
+    which should then be materialized, as should ``dim``.
     """
     versions = _versions(dim, dim_key or fact_key, take)
     if small is None:
         small = is_small(dim, broadcast_rows)
     if small:
         return _join(fact, F.broadcast(versions), fact_key, at, known_before)
-    if not split_hot:
-        return _join(fact, versions, fact_key, at, known_before)
-
-    total = fact.count()
-    threshold = max(total // max(hot_parts, 1), 1)
-    hot = (
-        fact.filter(F.col(fact_key).isNotNull())
-        .groupBy(fact_key).count()
-        .filter(F.col("count") > threshold)
-        .select(fact_key)
-    )
-    hot_keys = [r[0] for r in hot.limit(hot_parts + 1).collect()]
-    if not hot_keys:
-        return _join(fact, versions, fact_key, at, known_before)
-    hot_versions = versions.filter(F.col("__k").isin(hot_keys))
-    if hot_versions.count() > broadcast_rows:
+    if hot is None:
+        hot = hot_keys(fact, fact_key, hot_parts) if split_hot else []
+    if not hot:
         return _join(fact, versions, fact_key, at, known_before)
-    is_hot = F.coalesce(F.col(fact_key).isin(hot_keys), F.lit(False))
-    hot_part = _join(fact.filter(is_hot), F.broadcast(hot_versions), fact_key, at, known_before)
-    cold_part = _join(fact.filter(~is_hot), versions.filter(~F.col("__k").isin(hot_keys)), fact_key, at,
-                      known_before)
-    return hot_part.unionByName(cold_part)
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+    salted = fact.withColumn("__salt", F.when(F.col(fact_key).isin(hot), spread).otherwise(0))
+    copies = F.when(F.col("__k").isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return _join(salted, versions.withColumn("__salt", F.explode(copies)), fact_key, at, known_before).drop("__salt")

@@ -45,6 +45,13 @@ def require_keys(df: DataFrame, key: str, what: str) -> DataFrame:
     )
 
 
+def backdate(history: DataFrame, key: str, valid_from: str) -> DataFrame:
+    """``history`` with the first version of every key valid from the given instant on."""
+    first = F.min(VALID_FROM).over(Window.partitionBy(key))
+    start = F.when(F.col(VALID_FROM) == first, F.lit(valid_from).cast("timestamp")).otherwise(F.col(VALID_FROM))
+    return history.withColumn(VALID_FROM, start)
+
+
 def run_sources(
     rows: DataFrame,
     key: str,

@@ -8,17 +8,20 @@ is summarised in every task and only fixed-size sketches are shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.pipeline import Build
-from tarmac.sources.feeds import AIRPORTS, read_feed
+from tarmac.sources.feeds import AIRPORTS, FLIGHTS, read_feed
+from tarmac.sources.tables import materialize
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 QUANTILE_ACCURACY = 10_000  # rank error at most 1 / accuracy
 HEAVY_SHARE = 0.01  # a route is a heavy hitter at 1% of resolved bookings
 FORECAST_DAYS = 28
-FORECAST_WEEKS = 8
+HALF_LIFE_WEEKS = 8  # after so many weeks, a day counts half as much for the forecast
 
 
 def approx_distinct_passengers_by_airport(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +33,7 @@ def approx_distinct_passengers_by_airport(spark: SparkSession, root: str) -> Dat
 
 def approx_amount_quantiles_by_airline(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile amounts per airline of the matched flight version."""
-    resolved = Build(spark, root, "approx-quantiles").resolved
+    resolved = Build(spark, root, "approx-quantiles").resolve(FLIGHTS)
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return resolved.groupBy(F.col("v_airline").alias("airline")).agg(
         F.count(F.lit(1)).alias("bookings"), q.alias("q"),
@@ -44,7 +47,7 @@ def approx_top_routes(spark: SparkSession, root: str, share: float = HEAVY_SHARE
     Route counts are exact (a map-side combined ``groupBy``), which meets any
     error bound; the total is one scalar aggregate.
     """
-    resolved = Build(spark, root, "top-routes").resolved.filter(F.col("flight_sk").isNotNull())
+    resolved = Build(spark, root, "top-routes").resolve(FLIGHTS).filter(F.col("flight_sk").isNotNull())
     counts = resolved.groupBy(F.col("v_origin").alias("origin"), F.col("v_destination").alias("destination")) \
         .agg(F.count(F.lit(1)).alias("bookings_estimate"))
     total = resolved.count()
@@ -62,49 +65,79 @@ def approx_ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
              F.col("q")[2].cast("int").alias("p99"))
 
 
-def seasonal_forecast(daily: DataFrame, key: str, date_col: str, count_col: str,
-                      horizon_days: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS,
-                      keys: DataFrame | None = None) -> DataFrame:
-    """Seasonal-naive forecast: each future weekday gets its mean over the last ``weeks`` weeks.
+def seasonal_forecast(daily: DataFrame, key: str, date_col: str, count_col: str, horizon_days: int = FORECAST_DAYS,
+                      half_life: float = HALF_LIFE_WEEKS, keys: DataFrame | None = None, end=None) -> DataFrame:
+    """Forecast each coming day by a weighted mean of all earlier days of its weekday.
 
-    ``daily`` has one row per (key, day) with bookings; days without a row
-    count as zero.  History ends at the latest day in ``daily``.  ``keys``
-    adds keys without history (forecast zero).  The work is one aggregation
-    per (key, weekday); each key expands to its ``horizon_days`` future days,
-    joined to its weekday means on (key, weekday).
+    ``daily`` has one row per (key, day) with bookings; days without a row count
+    as zero.  A day's weight halves with every ``half_life`` weeks that it lies
+    back.  History runs from the first day in ``daily`` to ``end``, by default
+    its latest day.  ``keys`` adds keys without history (forecast zero).  The
+    work is one aggregation per (key, weekday), joined to each key's coming days.
     """
-    end = daily.agg(F.max(date_col)).collect()[0][0]
-    if end is None:
+    span = daily.agg(F.min(date_col), F.max(date_col)).first()
+    first, end = span[0], end or span[1]
+    if first is None:
         return daily.sparkSession.createDataFrame(
             [], f"{key} string, forecast_date date, weekday int, forecast_bookings double, "
                 f"history_weeks int, last_history_date date")
-    start = F.date_sub(F.lit(end), 7 * weeks - 1)
-    window = daily.filter((F.col(date_col) >= start) & (F.col(date_col) <= F.lit(end)))
-    per_weekday = window.groupBy(key, F.dayofweek(date_col).alias("weekday")).agg(
-        F.sum(count_col).alias("total"))
+    fade, days = 0.5 ** (1 / half_life), (end - first).days
+    weight = F.pow(F.lit(fade), F.floor(F.datediff(F.lit(end), date_col) / 7))
+    per_weekday = daily.groupBy(key, F.dayofweek(date_col).alias("weekday")).agg(F.sum(weight * F.col(count_col)).alias("total"))
     keys = daily.select(key) if keys is None else keys.select(key).unionByName(daily.select(key))
-    grid = keys.distinct() \
-        .withColumn("forecast_date", F.explode(F.sequence(F.date_add(F.lit(end), 1),
-                                                          F.date_add(F.lit(end), horizon_days)))) \
-        .withColumn("weekday", F.dayofweek("forecast_date"))
-    out = grid.join(per_weekday, [key, "weekday"], "left")
-    return out.select(
-        key, "forecast_date", "weekday",
-        (F.coalesce(F.col("total"), F.lit(0)).cast("double") / F.lit(float(weeks))).alias("forecast_bookings"),
-        F.lit(weeks).alias("history_weeks"), F.lit(end).cast("date").alias("last_history_date"),
+    coming = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
+    grid = keys.distinct().withColumn("forecast_date", F.explode(coming)).withColumn("weekday", F.dayofweek("forecast_date"))
+    # How often the weekday occurs in history, and the sum of these days' weights.
+    back = F.pmod(F.dayofweek(F.lit(end)) - F.col("weekday"), F.lit(7))
+    times = F.greatest(F.floor((F.lit(days) - back) / 7) + 1, F.lit(0))
+    weights = F.greatest((1 - F.pow(F.lit(fade), times)) / (1 - fade), F.lit(1e-9))
+    return grid.join(per_weekday, [key, "weekday"], "left").select(
+        key, "forecast_date", "weekday", (F.coalesce(F.col("total"), F.lit(0.0)) / weights).alias("forecast_bookings"),
+        F.lit(days // 7 + 1).alias("history_weeks"), F.lit(end).cast("date").alias("last_history_date"),
     )
 
 
+def _daily_bookings(build: Build) -> DataFrame:
+    dated = build.silver_bookings.filter(F.col("booking_date").isNotNull())
+    return dated.groupBy("airport_id", "booking_date").agg(F.count(F.lit(1)).alias("bookings"))
+
+
 def booking_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bookings per airport forecast for the next four weeks.
+    """Daily bookings per airport forecast for the next four weeks from all history.
 
-    History is the accepted bookings per airport id and booking date; the
-    forecast for each coming day is the mean count on the same weekday over
-    the last eight weeks of history (missing days count as zero).  Airports
-    are those of the airport feed plus any id seen in accepted bookings.
+    Airports are those of the airport feed plus any id seen in accepted bookings.
     """
     build = Build(spark, root, "demand-forecast")
-    daily = build.silver_bookings.filter(F.col("booking_date").isNotNull()).groupBy("airport_id", "booking_date") \
-        .agg(F.count(F.lit(1)).alias("bookings"))
     airports = read_feed(build.spark, root, AIRPORTS).filter(F.col("airport_id").isNotNull())
-    return seasonal_forecast(daily, "airport_id", "booking_date", "bookings", keys=airports)
+    return seasonal_forecast(_daily_bookings(build), "airport_id", "booking_date", "bookings", keys=airports)
+
+
+def booking_demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the forecast, given all bookings but the last four weeks, predicts these, per airport.
+
+    Compared with repeating the last week before them.
+    """
+    build = Build(spark, root, "forecast-backtest")
+    return backtest(materialize(_daily_bookings(build), build.path("daily_bookings")))
+
+
+def backtest(daily: DataFrame, held_out: int = FORECAST_DAYS) -> DataFrame:
+    """Errors of :func:`seasonal_forecast` over the last ``held_out`` days of ``daily``, per airport_id."""
+    last = daily.agg(F.max("booking_date")).first()[0]
+    end = last - dt.timedelta(days=held_out) if last else None
+    known = daily.filter(F.col("booking_date") <= F.lit(end))
+    days = daily.select("airport_id").distinct().withColumn(
+        "day", F.explode(F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), held_out)))) if last else \
+        daily.selectExpr("airport_id", "booking_date as day")
+    days = days.withColumn("weekday", F.dayofweek("day"))
+    forecast = seasonal_forecast(known, "airport_id", "booking_date", "bookings", held_out, end=end).selectExpr(
+        "airport_id", "forecast_date as day", "forecast_bookings")
+    actual = daily.selectExpr("airport_id", "booking_date as day", "bookings")
+    week = known.filter(F.col("booking_date") > F.date_sub(F.lit(end), 7)).select(
+        "airport_id", F.dayofweek("booking_date").alias("weekday"), F.col("bookings").alias("naive"))
+    joined = days.join(actual, ["airport_id", "day"], "left").join(forecast, ["airport_id", "day"], "left") \
+        .join(week, ["airport_id", "weekday"], "left").fillna(0, ["bookings", "forecast_bookings", "naive"])
+    rmse = lambda c: F.sqrt(F.avg(F.pow(F.col(c) - F.col("bookings"), 2)))
+    return joined.groupBy("airport_id").agg(
+        F.sum("bookings").alias("actual_bookings"), F.sum("forecast_bookings").alias("forecast_bookings"),
+        rmse("forecast_bookings").alias("rmse"), rmse("naive").alias("naive_rmse"))

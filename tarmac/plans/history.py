@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.scd2 import classify_runs, run_sources
+from tarmac.operators.scd2 import classify_runs, require_keys, run_sources
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import ALL_HISTORY, _clean_expr, history_ctes, utc_date_sql, with_ctes
@@ -62,7 +62,7 @@ def change_detection(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for spec in DIMENSIONS:
         sources = run_sources(silver.clean_dimension(read_feed(spark, root, spec), spec), spec.key, spec.tracked)
-        classified = classify_runs(sources, spec.key, spec.tracked)
+        classified = classify_runs(require_keys(sources, spec.key, spec.entity), spec.key, spec.tracked)
         parts.append(classified.select(
             F.lit(spec.entity).alias("entity"), F.col(spec.key).alias("business_key"),
             "run_at", "status",
@@ -73,6 +73,23 @@ def change_detection(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def extract_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that one extract run sends on several lines, with the line that the history keeps."""
+    spark = prepare(spark)
+    out = None
+    for spec in DIMENSIONS:
+        rows = silver.clean_dimension(read_feed(spark, root, spec), spec).filter(F.col(spec.key).isNotNull())
+        line = F.struct("_source_file", "_line")
+        content = F.to_json(F.struct(*spec.tracked), {"ignoreNullFields": "false"})
+        found = rows.groupBy(F.col("_ingested_at").alias("run_at"), F.col(spec.key).alias("business_key")).agg(
+            F.count_distinct(line).alias("lines"), F.count_distinct(content).alias("variants"), F.min(line).alias("kept"))
+        part = found.filter("lines > 1").select(
+            F.lit(spec.entity).alias("entity"), "run_at", "business_key", "lines", "variants",
+            F.col("kept._source_file").alias("kept_file"), F.col("kept._line").alias("kept_line"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def dimension_as_of(spark: SparkSession, root: str, day: str = AS_OF_DAY) -> DataFrame:
     """Each passenger as known on ``day``: the version whose date-grain validity covers it."""
     build = Build(spark, root, "dimension-as-of")
@@ -129,6 +146,7 @@ def _overlap_pairs(dim: DataFrame, key: str) -> DataFrame:
     over all starts counts each intersecting pair once, without pairing rows.
     Ends sort before starts at the same instant (half-open intervals).
     """
+    dim = dim.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))  # empty ones meet nothing
     starts = dim.select(key, F.col("valid_from").alias("t"), F.lit(1).alias("delta"), F.lit(1).alias("is_start"))
     ends = dim.filter(F.col("valid_to").isNotNull()).select(
         key, F.col("valid_to").alias("t"), F.lit(-1).alias("delta"), F.lit(0).alias("is_start"))

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import surrogate_key
-from tarmac.operators.asof import join_as_of
-from tarmac.operators.scd2 import run_sources, scd2_merge, scd2_rebuild
+from tarmac.operators.asof import hot_keys, is_small, join_as_of
+from tarmac.operators.scd2 import backdate, run_sources, scd2_merge, scd2_rebuild
 from tarmac.plans import silver
 from tarmac.session import new_run_dir, path_exists, prepare
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
@@ -59,13 +59,17 @@ def resolve_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str = "bookin
     ``carry`` the matched versions' attributes come along (``v_`` columns).
     ``small`` passes per-dimension broadcast decisions already measured;
     ``known_before`` resolves each row against history as of its own instant.
+    Only the dimensions in ``dims`` are looked up.  Hot keys are counted in
+    ``facts`` before the first join, so pass materialized rows.
     """
     out = facts
-    for spec in (PASSENGERS, FLIGHTS, AIRPORTS):
+    wanted = [spec for spec in (PASSENGERS, FLIGHTS, AIRPORTS) if spec.entity in dims]
+    small = small or {spec.entity: is_small(dims[spec.entity]) for spec in wanted}
+    hot = {spec.entity: hot_keys(facts, spec.key) for spec in wanted if split_hot and not small[spec.entity]}
+    for spec in wanted:
         take = CARRIED[spec.entity] if carry else {spec.sk: spec.sk}
-        decided = None if small is None else small.get(spec.entity)
-        out = join_as_of(out, dims[spec.entity], spec.key, at, take, small=decided, known_before=known_before,
-                         split_hot=split_hot)
+        out = join_as_of(out, dims[spec.entity], spec.key, at, take, small=small[spec.entity],
+                         known_before=known_before, split_hot=split_hot, hot=hot.get(spec.entity))
     return out
 
 
@@ -73,11 +77,13 @@ class Build:
     """Lazily materialized layers of one pipeline build."""
 
     def __init__(self, spark: SparkSession, root: str, label: str = "build", before=None, fold: bool = False,
-                 work: str | None = None, feeds: dict[str, DataFrame] | None = None):
+                 work: str | None = None, feeds: dict[str, DataFrame] | None = None,
+                 initial_valid_from: str | None = None):
         self.spark = prepare(spark)
         self.root = root
         self.feeds = feeds or {}
         self.before = before
+        self.initial_valid_from = initial_valid_from
         self.fold = fold
         self.work = work or new_run_dir(spark, label)
         self._histories: dict[str, DataFrame] = {}
@@ -104,7 +110,10 @@ class Build:
 
     @cached_property
     def silver_bookings(self) -> DataFrame:
-        return materialize(silver.silver_rows(self.survivors), self.path("silver_bookings"))
+        """Accepted bookings; survivors are only written too if another table needs them."""
+        written = self.__dict__.get("survivors")
+        survivors = silver.booking_survivors(self.feed(BOOKINGS)) if written is None else written
+        return materialize(silver.silver_rows(survivors), self.path("silver_bookings"))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -140,19 +149,25 @@ class Build:
     def dimension(self, spec: FeedSpec) -> DataFrame:
         """The published dimension (every version with its surrogate key), written once."""
         if spec.entity not in self._dimensions:
-            self._dimensions[spec.entity] = materialize(
-                dimension_rows(self.history(spec), spec), self.path(f"dim_{spec.entity}"))
+            history = self.history(spec)
+            if self.initial_valid_from:
+                history = backdate(history, spec.key, self.initial_valid_from)
+            self._dimensions[spec.entity] = materialize(dimension_rows(history, spec), self.path(f"dim_{spec.entity}"))
         return self._dimensions[spec.entity]
 
     # fact ----------------------------------------------------------------------
-    @cached_property
-    def resolved(self) -> DataFrame:
-        """Silver bookings with business ids, resolved surrogate keys and the
-        matched versions' attributes, written once."""
-        dims = {spec.entity: self.dimension(spec) for spec in DIMENSIONS}
+    def resolve(self, *specs: FeedSpec) -> DataFrame:
+        """Silver bookings with the surrogate keys and attributes of the versions
+        that were valid in the given dimensions.  Not written."""
+        dims = {spec.entity: self.dimension(spec) for spec in specs}
         facts = self.silver_bookings.select("booking_id", "passenger_id", "flight_id", "airport_id",
                                             "amount", "booking_date")
-        return materialize(resolve_keys(facts, dims, carry=True), self.path("resolved_bookings"))
+        return resolve_keys(facts, dims, carry=True)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Silver bookings resolved against all three dimensions.  Not written."""
+        return self.resolve(*DIMENSIONS)
 
     @cached_property
     def fact(self) -> DataFrame:

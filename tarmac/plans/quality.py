@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarmac.functions.rules import BROKEN_RULE
 from tarmac.functions import BOOKING_RULES, fail_fast, rule_counts, title_case
 from tarmac.operators.dedup import keep_last
 from tarmac.plans import silver
@@ -20,16 +21,10 @@ from tarmac.sources.tables import empty_table, write_table
 log = logging.getLogger(__name__)
 
 
-def silver_bookings_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Silver bookings; rule-breaking survivors are written to a quarantine table beside it."""
-    build = Build(spark, root, "silver-bookings")
-    build.quarantine  # written beside silver
-    return build.silver_bookings
-
-
 def quarantine_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine side output: failing survivors with their broken rule names."""
     build = Build(spark, root, "quarantine")
+    build.survivors  # read by both tables
     build.silver_bookings
     return build.quarantine
 
@@ -39,7 +34,8 @@ def silver_bookings(spark: SparkSession, root: str) -> DataFrame:
 
     The silver table exists (empty) before the update; the rule check runs in
     the write's own tasks, so a failure commits nothing and the table stays as
-    it was.  The error is logged and the table returned.
+    it was.  A broken rule is logged and the table returned; any other error is
+    raised.
     """
     spark = prepare(spark)
     work = new_run_dir(spark, "silver-bookings-strict")
@@ -50,9 +46,10 @@ def silver_bookings(spark: SparkSession, root: str) -> DataFrame:
     empty_table(spark, schema, target)
     try:
         write_silver_strict(rows, target)
-    except Exception as err:  # the update is aborted; report which rule broke
-        message = str(err).splitlines()[0] if str(err) else type(err).__name__
-        log.warning("silver_bookings update failed: %s", message[:500])
+    except Exception as err:
+        if BROKEN_RULE not in str(err):
+            raise
+        log.warning("silver_bookings update failed: %s", str(err).splitlines()[0][:500])
     return spark.read.schema(schema).parquet(target)
 
 

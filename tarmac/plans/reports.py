@@ -20,8 +20,9 @@ from tarmac.operators.sizing import broadcast_if_small
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER
 from tarmac.session import prepare
+from tarmac.sources.tables import materialize
 from tarmac.operators.dedup import keep_last
-from tarmac.sources.feeds import ARRIVAL_ORDER, PASSENGERS, read_manifest
+from tarmac.sources.feeds import AIRPORTS, ARRIVAL_ORDER, FLIGHTS, PASSENGERS, read_manifest
 
 REVENUE = "decimal(20,2)"
 TOP_PASSENGERS = 100
@@ -38,28 +39,28 @@ def _revenue(c: str = "amount"):
 
 def revenue_by_nationality_at_booking(spark: SparkSession, root: str) -> DataFrame:
     """Bookings and revenue by the nationality of the passenger version valid on the booking date."""
-    resolved = Build(spark, root, "revenue-nationality").resolved
+    resolved = Build(spark, root, "revenue-nationality").resolve(PASSENGERS)
     return resolved.groupBy(F.col("v_nationality").alias("nationality")).agg(
         F.count(F.lit(1)).alias("bookings"), _revenue())
 
 
 def revenue_by_airport_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bookings and revenue per airport version valid at booking time."""
-    resolved = Build(spark, root, "revenue-airport-month").resolved
+    resolved = Build(spark, root, "revenue-airport-month").resolve(AIRPORTS)
     return resolved.filter(F.col("booking_date").isNotNull()).groupBy(
         F.col("v_airport_id").alias("airport_id"), _month()).agg(F.count(F.lit(1)).alias("bookings"), _revenue())
 
 
 def revenue_by_airline_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bookings and revenue per airline, as the flight was known on the booking date."""
-    resolved = Build(spark, root, "revenue-airline-month").resolved
+    resolved = Build(spark, root, "revenue-airline-month").resolve(FLIGHTS)
     return resolved.filter(F.col("booking_date").isNotNull()).groupBy(
         F.col("v_airline").alias("airline"), _month()).agg(F.count(F.lit(1)).alias("bookings"), _revenue())
 
 
 def bookings_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Bookings and revenue per origin-destination of the flight version valid on the booking date."""
-    resolved = Build(spark, root, "bookings-route").resolved
+    resolved = Build(spark, root, "bookings-route").resolve(FLIGHTS)
     return resolved.filter(F.col("flight_sk").isNotNull()).groupBy(
         F.col("v_origin").alias("origin"), F.col("v_destination").alias("destination"),
     ).agg(F.count(F.lit(1)).alias("bookings"), _revenue())
@@ -67,7 +68,7 @@ def bookings_by_route(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """How many days before the flight passengers book, per airline of the matched version."""
-    resolved = Build(spark, root, "lead-time").resolved
+    resolved = Build(spark, root, "lead-time").resolve(FLIGHTS)
     rows = resolved.filter(F.col("flight_sk").isNotNull() & F.col("v_flight_date").isNotNull()
                            & F.col("booking_date").isNotNull())
     lead = F.datediff(F.col("v_flight_date"), F.col("booking_date"))
@@ -137,13 +138,14 @@ def amount_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     table has one row per airport id; it is broadcast back to the bookings
     only after its row count is checked, else joined by shuffle.
     """
-    silver = Build(spark, root, "amount-outliers").silver_bookings
+    build = Build(spark, root, "amount-outliers")
+    silver = build.silver_bookings
     quartiles = exact_quantiles(silver, ["airport_id"], "amount", [0.25, 0.75])
     fences = quartiles.select(
         F.col("airport_id").alias("__airport"),
         (F.col("q1") + F.lit(OUTLIER_FENCE_IQR) * (F.col("q1") - F.col("q0"))).alias("fence"),
     )
-    fences = broadcast_if_small(fences)
+    fences = broadcast_if_small(materialize(fences, build.path("fences")))
     flagged = silver.join(fences, silver["airport_id"] == fences["__airport"])
     return flagged.filter(F.col("amount") > F.col("fence")).select("booking_id", "airport_id", "amount", "fence")
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.asof import join_as_of
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER_CTES, history_ctes, utc_date_sql, with_ctes
-from tarmac.sources.feeds import DIMENSIONS, PASSENGERS
+from tarmac.sources.feeds import DIMENSIONS, FLIGHTS, PASSENGERS
+from tarmac.sources.tables import materialize
 
 
 def fact_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +45,29 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
         "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
+def fact_backdated_history(spark: SparkSession, root: str) -> DataFrame:
+    """The booking fact with first versions valid from 1900 on, so that bookings
+    made before a key's first extract resolve too."""
+    return Build(spark, root, "fact-backdated", initial_valid_from="1900-01-01 00:00:00").fact
+
+
+def flight_change_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings whose flight is no longer as it was booked, with the columns that differ.
+
+    Each flight version is compared with the flight's open version first, which
+    takes one join the size of the dimension; bookings then look up their version.
+    """
+    build = Build(spark, root, "flight-changes")
+    flights, compared = build.dimension(FLIGHTS), ("airline", "origin", "destination", "flight_date")
+    now = flights.filter(F.col("valid_to").isNull()).select("flight_id", *[F.col(c).alias(f"now_{c}") for c in compared])
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"now_{c}")), F.lit(c)) for c in compared])
+    versions = materialize(flights.join(now, "flight_id").withColumn("changed", changed), build.path("flight_changes"))
+    take = {"changed": "changed", "flight_date": "booked_flight_date", "now_flight_date": "current_flight_date"}
+    bookings = build.silver_bookings.select("booking_id", "passenger_id", "flight_id", "booking_date")
+    found = join_as_of(bookings, versions, "flight_id", "booking_date", take).filter(F.col("changed") != "")
+    return found.select("booking_id", "passenger_id", "flight_id", *take.values())
+
+
 def booking_nationality_at_date(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted booking with the passenger's nationality on the booking date."""
     build = Build(spark, root, "nationality-at-date")
@@ -61,8 +85,7 @@ def unresolved_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     joined to the unresolved rows only.
     """
     build = Build(spark, root, "unresolved-keys")
-    build.fact
-    joined = build.resolved  # the fact's rows with their business ids
+    joined = materialize(build.resolved, build.path("resolved_bookings"))  # the fact's rows with their business ids
     parts = []
     for spec in DIMENSIONS:
         missing = joined.filter(F.col(spec.sk).isNull()).select("booking_id", "booking_date", spec.key)

@@ -9,7 +9,6 @@ absent (a local test session) does :func:`work_root` create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,15 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs rely on and return the session.
-
-    Besides UTC and adaptive execution: first-row-per-key steps rank rows
-    with ``row_number() = 1``.  Spark can add a partial per-key limit before
-    the shuffle, which sorts every input split to drop repeats early; feeds
-    repeat only a few percent of rows, so that map-side sort costs more than
-    the shuffle it saves, and the rewrite is turned off.
-    """
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
+    """Pin the settings the jobs rely on (UTC, adaptive execution) and return the session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -46,11 +37,14 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job-owned tables: ``spark.checkpoint.dir`` of the session.
 
-    A session without that setting gets a fresh folder, which is then
-    registered as its checkpoint directory so later calls agree.
+    A local session without that setting gets a fresh folder, which is then
+    registered as its checkpoint directory so later calls agree.  On a cluster
+    the setting is required: executors don't share a folder of the driver.
     """
     root = _configured_checkpoint_dir(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tarmac-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:
@@ -65,15 +59,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/tarmac/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
@@ -83,33 +68,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers, pinned schemas) atomically-enough.
+    """Write a small text file (markers, pinned schemas) to any store.
 
-    The file is written next to its target and renamed into place, through
-    the Hadoop file-system API so the same code works on shared stores.
+    The file is written beside its target and then takes its place in one
+    step, so a reader finds the old text or the new one at any moment.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    new = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = target.getFileSystem(conf).create(new, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    files.rename(new, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_text`; None if absent."""
-    if not path_exists(spark, path):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
         return None
-    lp = local_path(path)
-    if lp is not None and os.path.exists(lp):
-        with open(lp, encoding="utf-8") as fh:
-            return fh.read()
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(target)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

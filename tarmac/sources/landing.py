@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, TimestampType
 
 from tarmac.operators.sizing import broadcast_if_small
+from tarmac.session import path_exists
 from tarmac.sources.feeds import FEEDS, FeedSpec, read_feed, read_manifest
 
 # The landed layout shared by every entity.
@@ -67,6 +68,9 @@ def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=
         manifest = manifest.filter(F.col("landed_at") >= F.lit(after).cast("timestamp"))
     if before is not None:
         manifest = manifest.filter(F.col("landed_at") < F.lit(before).cast("timestamp"))
+    if path_exists(spark, entity_dir(landing, spec)):  # a repeated landing adds nothing
+        done = read_landed(spark, landing, spec).select(F.col("file").alias("file_name")).distinct()
+        manifest = manifest.join(done, "file_name", "left_anti")
     rows = read_feed(spark, root, spec)
     landed = landed_rows(rows, manifest, spec)
     # contiguous ranges of (file, line): sorting for the per-file write runs in

@@ -17,7 +17,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Str
 from tarmac.functions import AIRPORT_RULES, BOOKING_RULES, FLIGHT_RULES, PASSENGER_RULES
 from tarmac.plans import silver as batch_silver
 from tarmac.session import new_run_dir, prepare
-from tarmac.sources.feeds import AIRPORTS, BOOKINGS, FEEDS, FLIGHTS, PASSENGERS, FeedSpec, table_path
+from tarmac.sources.feeds import AIRPORTS, BOOKINGS, FEEDS, FLIGHTS, PASSENGERS, FeedSpec
 from tarmac.sources.landing import land_files
 from tarmac.sources.schema import pin_schema, pinned_names
 from tarmac.streaming import hops
@@ -32,25 +32,16 @@ DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBac
 ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-ROCKSDB_FROM_BYTES = 1 << 30
 
 
-def use_rocksdb_state(spark: SparkSession, feed_path: str, from_bytes: int = ROCKSDB_FROM_BYTES) -> None:
-    """Keep streaming state in RocksDB for large feeds, unless the session chose a store.
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, unless the session chose another store.
 
     First-wins state holds one entry per key ever seen, so it grows with the
-    feed; above ``from_bytes`` of raw input RocksDB keeps it on local disk
-    instead of executor heap.  Smaller feeds keep the in-memory store, which
-    avoids RocksDB's start-up cost.  The size is read from file-system
-    metadata only.  A checkpoint remembers its store, so this applies to new
-    checkpoints.
+    feed; RocksDB keeps it on local disk instead of executor heap.  A checkpoint
+    remembers its store, so this applies to new checkpoints.
     """
-    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER) != DEFAULT_STATE_PROVIDER:
-        return
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(feed_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getContentSummary(path).getLength() >= from_bytes:
+    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
 
 
@@ -82,7 +73,7 @@ class Chain:
 
     def __init__(self, spark: SparkSession, root: str, label: str = "chain", work: str | None = None):
         self.spark = prepare(spark)
-        use_rocksdb_state(self.spark, table_path(root, BOOKINGS.table))
+        use_rocksdb_state(self.spark)
         self.root = root
         self.work = work or new_run_dir(spark, label)
         self.landing = f"{self.work}/landing"

@@ -206,9 +206,9 @@ def test_forecast_recovers_weekly_pattern(spark):
         day = start + dt.timedelta(days=i)
         rows.append(("A", day, 10 + day.weekday()))  # made-up weekly pattern
     daily = spark.createDataFrame(rows, "airport_id string, booking_date date, bookings long")
-    out = seasonal_forecast(daily, "airport_id", "booking_date", "bookings", horizon_days=14, weeks=8)
+    out = seasonal_forecast(daily, "airport_id", "booking_date", "bookings", horizon_days=14)
     for r in out.collect():
-        assert r.forecast_bookings == 10 + r.forecast_date.weekday()
+        assert abs(r.forecast_bookings - 10 - r.forecast_date.weekday()) < 1e-9
     assert out.count() == 14
 
 
@@ -267,3 +267,45 @@ def test_fact_plan_has_no_nested_loop_or_python(spark, sf, mode):
     for bad in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "PythonUDF"):
         assert bad not in plan
     assert any(j in plan for j in ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin"))
+
+
+def test_amount_that_does_not_fit_is_an_error(spark):
+    from tarmac.functions import money_total
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        spark.createDataFrame([(150_000_000.0,), (5.0,)], "amount double").agg(money_total("amount")).collect()
+
+
+def test_backtest_on_a_known_series(spark):
+    """Made-up bookings: one airport repeats its week exactly, another only had bookings long ago."""
+    from tarmac.plans.approx import backtest
+    start = dt.date(2025, 1, 6)
+    rows = [("A", start + dt.timedelta(days=i), 10 + i % 7) for i in range(98)] + [("B", start, 7)]
+    got = {r.airport_id: r for r in backtest(spark.createDataFrame(rows, "airport_id string, booking_date date, bookings long")).collect()}
+    assert got["A"].actual_bookings == 4 * 91 and abs(got["A"].forecast_bookings - 4 * 91) < 1e-6 and got["A"].rmse < 1e-6
+    assert got["B"].actual_bookings == 0 and 0 < got["B"].forecast_bookings < 4 and got["B"].naive_rmse == 0
+
+
+def test_fact_reads_its_rows_once_beside_large_dimensions(spark, sf):
+    """Hot keys are spread inside one join for each dimension."""
+    from tarmac.plans.pipeline import Build, resolve_keys
+    from tarmac.sources.feeds import DIMENSIONS
+    build = Build(spark, sf, "test-hot-plan")
+    dims = {s.entity: build.dimension(s) for s in DIMENSIONS}
+    facts = build.silver_bookings.select("booking_id", "passenger_id", "flight_id", "airport_id", "amount", "booking_date")
+    large = resolve_keys(facts, dims, small={s.entity: False for s in DIMENSIONS})
+    plan = large._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 + len(dims) and plan.count("Join") == len(dims)
+    assert large.exceptAll(resolve_keys(facts, dims)).count() == 0 and large.count() == facts.count()
+
+
+def test_backdated_history_and_flight_changes(spark, sf):
+    from tarmac.plans import history, star
+    plain, back = star.fact_bookings(spark, sf), star.fact_backdated_history(spark, sf)
+    both = plain.alias("p").join(back.alias("b"), "booking_id")
+    assert both.count() == plain.count() == back.count()
+    assert both.filter("p.flight_sk is not null and b.flight_sk is null").count() == 0
+    assert back.filter("airport_sk is not null").count() > plain.filter("airport_sk is not null").count()
+    notices = star.flight_change_notices(spark, sf).collect()
+    assert notices and all(("flight_date" in r.changed.split(",")) == (r.booked_flight_date != r.current_flight_date) for r in notices)
+    conflicts = history.extract_key_conflicts(spark, sf).collect()
+    assert conflicts and all(r.lines >= max(2, r.variants) for r in conflicts)

@@ -6,14 +6,17 @@ Rows built here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.upsert import upsert
+from tarmac.plans import quality
 from tarmac.plans.pipeline import Build
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, PASSENGERS, read_feed
+from tarmac.sources.landing import read_landed
 from tarmac.sources.serving import TableStore, multiset_diff, conform
+from tarmac.sources.tables import VersionedTable
 from tarmac.streaming.chain import Chain
 from tarmac.streaming.jobs import SILVER_COLUMNS
 
@@ -94,15 +97,36 @@ def test_reconcile_reports_doubled_appends(spark, sf):
     assert (r.served_rows, r.missing_rows, r.extra_rows) == (2 * r.gold_rows, 0, r.gold_rows)
 
 
-def test_state_store_choice_follows_feed_size(spark, sf):
+def test_new_checkpoints_use_rocksdb(spark):
     from tarmac.streaming.chain import (DEFAULT_STATE_PROVIDER, ROCKSDB_STATE_PROVIDER, STATE_PROVIDER_CONF,
                                         use_rocksdb_state)
     before = spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER)
     try:
-        spark.conf.set(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER)
-        use_rocksdb_state(spark, os.path.join(sf, "booking_rows.parquet"))
-        assert spark.conf.get(STATE_PROVIDER_CONF) == DEFAULT_STATE_PROVIDER
-        use_rocksdb_state(spark, os.path.join(sf, "booking_rows.parquet"), from_bytes=1)
-        assert spark.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_STATE_PROVIDER
+        for chosen, used in ((DEFAULT_STATE_PROVIDER, ROCKSDB_STATE_PROVIDER), ("own.Provider", "own.Provider")):
+            spark.conf.set(STATE_PROVIDER_CONF, chosen)
+            use_rocksdb_state(spark)
+            assert spark.conf.get(STATE_PROVIDER_CONF) == used
     finally:
         spark.conf.set(STATE_PROVIDER_CONF, before)
+
+
+def test_repeated_landing_adds_nothing(spark, sf):
+    chain = Chain(spark, sf, "test-landing")
+    for _ in range(2):
+        chain.land("airports")
+    assert read_landed(spark, chain.landing, AIRPORTS).count() == spark.read.parquet(f"{sf}/airport_rows.parquet").count()
+
+
+def test_other_errors_than_broken_rules_are_raised(spark, sf, monkeypatch):
+    def full_disk(*_):
+        raise OSError("no space left")  # made up for this test
+    monkeypatch.setattr(quality, "write_silver_strict", full_disk)
+    with pytest.raises(OSError):
+        quality.silver_bookings(spark, sf)
+
+
+def test_markers_and_upserts_through_the_file_system_api(spark, tmp_path):
+    table = VersionedTable(spark, f"file://{tmp_path}/t")
+    for ids in ([1, 2], [2, 3], [4]):
+        upsert(table, spark.createDataFrame([(i,) for i in ids], "id long"), ["id"])
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4] and table.current_version() == 2
