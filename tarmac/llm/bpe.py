@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from tarmac.llm.words import blocks
 
 # Unicode's white space; Python's own class also holds four control characters.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from a word into the white space after it, so these pieces encode on their own.
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # The split pattern of byte-level BPE vocabularies.
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 )
+# Python's own classes agree with it on these characters, and are several times faster.
+LATIN = re.compile("[\x00-\x1b -\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
+LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -51,77 +54,91 @@ class Vocabulary:
         for token, i in self.special.items():
             self.tokens[i] = token.encode()
         self.byte_ids = [ids[c] for c, _ in sorted(alphabet.items(), key=lambda x: x[1])]
-        self.merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
 
 
-def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost among equals, until none can be.
 
-    The symbols form a doubly linked list; a queue holds every pair that could
-    merge.  A merge leaves older entries behind, which are skipped when their
-    symbols are no longer the ones that they were queued for.
+    ``ranks`` maps a pair (first << 32 | second) to its rank, ``merged`` a rank to
+    the new symbol.  The symbols form a doubly linked list; a queue holds rank
+    and place of every pair that could merge.  A merge leaves older entries
+    behind, which are skipped since another pair, or none, now begins there.
     """
-    n = len(symbols)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    queue = [(*m, i, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (m := merges.get((a, b)))]
-    queue = [(rank, i, a, b, new) for rank, new, i, a, b in queue]
+    n, rank_of = len(symbols), ranks.get
+    pairs = [rank_of(a << 32 | b, -1) for a, b in zip(symbols, symbols[1:])]
+    queue = [rank * n + i for i, rank in enumerate(pairs) if rank >= 0]
+    if not queue:
+        return symbols
     heapify(queue)
+    pairs.append(-1)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     while queue:
-        _, i, a, b, new = heappop(queue)
-        j = after[i]
-        if symbols[i] != a or j >= n or symbols[j] != b:
+        rank, i = divmod(heappop(queue), n)
+        if pairs[i] != rank:
             continue
-        symbols[i], symbols[j] = new, -1
-        after[i] = after[j]
-        if after[i] < n:
-            before[after[i]] = i
-            if m := merges.get((new, symbols[after[i]])):
-                heappush(queue, (m[0], i, new, symbols[after[i]], m[1]))
-        if before[i] >= 0 and (m := merges.get((symbols[before[i]], new))):
-            heappush(queue, (m[0], before[i], symbols[before[i]], new, m[1]))
+        j = after[i]
+        new = symbols[i] = merged[rank]
+        symbols[j] = pairs[i] = pairs[j] = -1
+        after[i] = j = after[j]
+        if j < n:
+            before[j] = i
+            rank = pairs[i] = rank_of(new << 32 | symbols[j], -1)
+            if rank >= 0:
+                heappush(queue, rank * n + i)
+        j = before[i]
+        if j >= 0:
+            rank = pairs[j] = rank_of(symbols[j] << 32 | new, -1)
+            if rank >= 0:
+                heappush(queue, rank * n + j)
     return [x for x in symbols if x >= 0]
 
 
-class Pieces(dict):
-    """The ids of each piece of text met so far, encoded by :func:`merge` when first asked for.
+class Words(dict):
+    """The ids of each word met so far, found by :func:`merge` when first asked for."""
 
-    Words are remembered too, since many pieces differ only in punctuation.
-    """
+    MOST = 400_000  # kept at a time, which takes about 100 MB
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
 
-    MOST, MOST_WORDS = 200_000, 800_000  # kept at a time, which takes some 250 MB
+    def __missing__(self, word: str) -> bytes:
+        known = self.vocabulary
+        symbols = merge([known.byte_ids[b] for b in word.encode()], known.ranks, known.merged)
+        ids = self[word] = array("i", symbols).tobytes()
+        return ids
+
+
+class Encoder(dict):
+    """The ids of each piece met so far: a word with its punctuation and the white space before it."""
+
+    MOST = 150_000
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary, self.words = vocabulary, {}
+        self.vocabulary, self.words = vocabulary, Words(vocabulary)
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def __missing__(self, piece: str) -> bytes:
-        ids = b""
+        ids = []
         for i, part in enumerate(self.special.split(piece) if self.special else [piece]):
             if i % 2:
-                ids += array("i", [self.vocabulary.special[part]]).tobytes()
+                ids.append(array("i", [self.vocabulary.special[part]]).tobytes())
             else:
-                ids += b"".join(map(self.word, WORD.findall(part)))
-        self[piece] = ids
-        return ids
-
-    def word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            symbols = merge([self.vocabulary.byte_ids[b] for b in word.encode()], self.vocabulary.merges)
-            ids = self.words[word] = array("i", symbols).tobytes()
-        return ids
+                split = LATIN_WORD if LATIN.fullmatch(part) else WORD
+                ids += map(self.words.__getitem__, split.findall(part))
+        found = self[piece] = b"".join(ids)
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as 32-bit integers."""
-        if len(self) > self.MOST:
-            self.clear()
-        if len(self.words) > self.MOST_WORDS:
-            self.words.clear()
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+        for known in (self, self.words):
+            if len(known) > known.MOST:
+                known.clear()
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
 
 def lists_of_ids(ids: list[bytes]) -> pa.ListArray:
@@ -140,9 +157,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, whatever the corpus
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(shared.value)
+        encoder = Encoder(shared.value)
         for block in blocks(batches, "text"):
-            ids = [pieces.encode(text) for text in block["text"].to_pylist()]
+            ids = [encoder.encode(text) for text in block["text"].to_pylist()]
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": lists_of_ids(ids)})
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -157,13 +174,11 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value.tokens
+        tokens = np.array(shared.value.tokens, object)
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, x or ())).decode("utf-8", "replace") for x in _lists(batch["ids"])]
+            lists = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else [] for x in batch["ids"])
+            texts = [b"".join(tokens[x]).decode("utf-8", "replace") if len(x) else "" for x in lists]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
-
-def _lists(ids: pa.ListArray) -> Iterator[list[int]]:
-    return (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in ids)

@@ -45,7 +45,7 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded back, with digests of both."""
     tokens = vocabulary()
     decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), tokens), tokens)
-    digits = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digits = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(" "))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.bpe import WORD, Pieces, Vocabulary
+from tarmac.llm.bpe import WORD, Encoder, Vocabulary
 from tarmac.llm.words import blocks
 
 SHARD_IDS = 1 << 20
@@ -120,16 +120,16 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str, end_id
 
 
 def encoder(vocabulary: Vocabulary):
-    """A function from a text to its ids, as :class:`Pieces` gives them but in compiled code."""
+    """A function from a text to its ids, as :class:`~tarmac.llm.bpe.Encoder` gives them but in compiled code."""
     ranks = {token: i for i, token in enumerate(vocabulary.tokens) if i not in vocabulary.special.values()}
     fast = tiktoken.Encoding("vocabulary", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
-    pieces = Pieces(vocabulary)
+    slow = Encoder(vocabulary)
 
     def encode(text: str) -> np.ndarray:
         try:
             return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # its pattern matcher gives up on very long runs of white space
-            return np.frombuffer(pieces.encode(text), np.uint32)
+            return np.frombuffer(slow.encode(text), np.uint32)
 
     return encode
 

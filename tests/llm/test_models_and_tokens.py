@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import queries
-from tarmac.llm.bpe import decode_ids, encode_texts
+from tarmac.llm.bpe import LATIN, LATIN_WORD, WORD, Encoder, decode_ids, encode_texts
 from tarmac.llm.pseudonyms import check_digit, permute, pseudonym, pseudonymise
 from tarmac.llm.quality import quality_score, train_quality
 from tarmac.llm.token_counts import count_tokens, token_counts
@@ -43,10 +43,19 @@ def test_ids_and_texts_are_those_of_the_public_tokenizer(spark, vocabulary, publ
     for i, text in enumerate(TEXTS):
         ids = public.encode(text or "", add_special_tokens=False).ids
         assert got[i] == (ids, public.decode(ids, skip_special_tokens=False))
+    assert queries.vocabulary().tokens[0] == b"!"
     broken = spark.createDataFrame([(1, [15474]), (2, None)], "doc_id long, ids array<int>")
     assert [r.text for r in decode_ids(broken, vocabulary).collect()] == [public.decode([15474], skip_special_tokens=False), ""]
 
 
+def test_both_split_patterns_agree_on_latin_characters():
+    latin = [chr(c) for c in range(0x250) if LATIN.fullmatch(chr(c))]
+    pick = random.Random(6)
+    for _ in range(3000):
+        text = "".join(pick.choice(pick.choice([latin, " \n's_1a"])) for _ in range(30))
+        assert LATIN_WORD.findall(text) == WORD.findall(text)
+
+
 def test_token_files_round_trip(spark, tmp_path, vocabulary, public):
     texts = [*TEXTS, "the same words again " * 500, " " * 2_000_000]
     write_token_files(rows(spark, texts), vocabulary, f"file://{tmp_path}/ids")
@@ -54,15 +63,13 @@ def test_token_files_round_trip(spark, tmp_path, vocabulary, public):
     got = read_token_files(spark, f"file://{tmp_path}/ids").orderBy("doc_id").collect()
     assert [r.doc_id for r in got] == list(range(len(texts)))
     for r, text in zip(got, texts):
-        ids = np.array([*(public.encode(text or "", add_special_tokens=False).ids if len(text or "") < 10**6 else queries_ids(vocabulary, text)), 0], "<u4")
+        ids = np.array([*(public.encode(text or "", add_special_tokens=False).ids if len(text or "") < 10**6 else own_ids(vocabulary, text)), 0], "<u4")
         assert (r.start, zlib.crc32(r.ids)) == (start, zlib.crc32(ids.tobytes()))
         start += len(ids)
 
 
-def queries_ids(vocabulary, text):
-    from tarmac.llm.bpe import Pieces
-
-    return np.frombuffer(Pieces(vocabulary).encode(text), np.int32)
+def own_ids(vocabulary, text):
+    return np.frombuffer(Encoder(vocabulary).encode(text), np.int32)
 
 
 @pytest.mark.parametrize("ids", [[], [1], [1, 1, 1, 1, 1], [1, 2] * 50 + [1, 1, 2, 2] * 30, list(np.random.default_rng(1).integers(0, 9, 5000))])
