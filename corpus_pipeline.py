@@ -11,6 +11,7 @@ documents, which keep them all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm.bpe import decode_ids, encode_texts
 from tarmac.llm.contamination import contamination
@@ -24,8 +25,13 @@ from tarmac.sources.tables import materialize
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the texts in ``rejected``, which has doc_id and text_sha256.
+
+    Another text under the same doc_id stays.
+    """
+    gone = rejected.select(F.col("doc_id").alias("gone_id"), "text_sha256").distinct()
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (digest == gone["text_sha256"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +46,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return without(docs, near_copies(docs).where("not kept"))
+    """Keep one document of each group of near copies; texts that share a doc_id are one document."""
+    return docs.join(near_copies(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,8 +54,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     whole texts, which gives the exact words covered.
 
     Returns doc_id, n_words, n_hit (words inside a passage), items (sorted ids,
-    as strings, of items with a passage in the document) and contaminated:
-    whether at least one word in ``share`` is hit.  Null texts have no words, and
+    as strings, of items with a passage in the document), text_sha256 and
+    contaminated: whether at least one word in ``share`` is hit.  Null texts have no words, and
     items without words match nothing.  An item without an id is listed as ''.
     Rows are judged one by one, also where they repeat a doc_id.
     """
@@ -93,11 +93,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
                         np.add.at(covered, begin + size, -1)
                 hits[i] = np.count_nonzero(np.cumsum(covered))
                 named.append(sorted(found))
-            yield pa.record_batch({"doc_id": block["doc_id"].cast(pa.int64()), "n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(hits), "items": pa.array(named, pa.list_(pa.string()))})
+            yield pa.record_batch({"doc_id": block["doc_id"].cast(pa.int64()), "n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(hits), "items": pa.array(named, pa.list_(pa.string())), "text_sha256": block["text_sha256"]})
 
     judged = (
-        texts.join(candidates, "key", "left").select("doc_id", "text", F.col("passages").cast(PASSAGES).alias("passages"))
-        .mapInArrow(confirm, "doc_id long, n_words long, n_hit long, items array<string>")
+        texts.join(candidates, "key", "left")
+        .select("doc_id", "text", F.col("passages").cast(PASSAGES).alias("passages"), F.sha2("text", 256).alias("text_sha256"))
+        .mapInArrow(confirm, "doc_id long, n_words long, n_hit long, items array<string>, text_sha256 string")
     )
     return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
 

@@ -150,3 +150,14 @@ def test_pipeline_keeps_one_clean_document_of_each_kind(spark, sf):
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     assert 0 < len(got) < len(docs) and len(set(got.values())) == len(got)
     assert all(docs[i] == text for i, text in got.items())
+
+
+def test_rejected_texts_go_and_others_under_their_id_stay(spark):
+    docs = spark.createDataFrame([(1, "same"), (2, "same"), (1, "other"), (3, None), (None, "")], "doc_id long, text string").withColumn("text_sha256", F.lit("clash"))
+    got = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(2, "same"), (1, "other"), (3, None), (None, "")}
+    benchmark = spark.createDataFrame([("a", "same thing")], "item_id string, text string")
+    judged = docs.withColumn("text", F.replace("text", F.lit("same"), F.lit("same thing")))
+    left = corpus_pipeline.without(judged, corpus_pipeline.contamination(judged, benchmark).where("contaminated"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, "other"), (3, None), (None, "")}
