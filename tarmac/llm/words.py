@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # a worker's scratch arrays take about fifty times as much
 MASK = (1 << 64) - 1
 
 
