@@ -71,6 +71,13 @@ def run_sources(
     )
 
 
+def require_distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """``df``, failing when it is read if two rows have the same ``key``."""
+    repeated = F.raise_error(F.concat(F.lit(f"history merge: repeated {key} "), F.col(key).cast("string"))).cast("boolean")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn("_place", place).where(F.when(F.col("_place") == 1, True).otherwise(repeated)).drop("_place")
+
+
 def scd2_merge(
     history: DataFrame | None,
     source: DataFrame,
@@ -82,10 +89,11 @@ def scd2_merge(
 
     New keys open a version; a key whose open version differs in a tracked
     column has it closed at ``as_of`` and a new one opened; unchanged and
-    absent keys are untouched.
+    absent keys are untouched.  A key that ``source`` repeats fails the merge, as
+    it would open two versions at once.
     """
     at = F.lit(as_of).cast("timestamp")
-    src = require_keys(source.select(key, *tracked), key, "history merge")
+    src = require_distinct_keys(require_keys(source.select(key, *tracked), key, "history merge"), key)
     if history is None:
         return src.select(key, *tracked, at.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
 

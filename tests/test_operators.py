@@ -309,3 +309,12 @@ def test_backdated_history_and_flight_changes(spark, sf):
     assert notices and all(("flight_date" in r.changed.split(",")) == (r.booked_flight_date != r.current_flight_date) for r in notices)
     conflicts = history.extract_key_conflicts(spark, sf).collect()
     assert conflicts and all(r.lines >= max(2, r.variants) for r in conflicts)
+
+
+def test_history_merge_fails_on_a_repeated_key(spark):
+    source = spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p1", "c")], "id string, name string")
+    with pytest.raises(Exception, match="repeated id p1"):
+        scd2_merge(None, source, "id", ["name"], "2025-01-01").collect()
+    history = scd2_merge(None, source.where("name <> 'c'"), "id", ["name"], "2025-01-01")
+    with pytest.raises(Exception, match="repeated id p1"):
+        scd2_merge(history, source, "id", ["name"], "2025-02-01").collect()
