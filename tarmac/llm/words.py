@@ -11,10 +11,12 @@ character; no text is decoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 17  # a worker's scratch arrays take about fifty times as much
 MASK = (1 << 64) - 1
@@ -144,3 +146,18 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTE
             to = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+@contextmanager
+def small_batches(spark: SparkSession, limit: int = 8 << 20) -> Iterator[None]:
+    """Hand Python workers at most about ``limit`` bytes at a time in jobs that run inside the block.
+
+    Spark's own limit is 64 MB, of which an executor holds several copies for each task.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
