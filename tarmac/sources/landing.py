@@ -2,25 +2,26 @@
 
 The manifest (``landed_files``) lists every delivered file with its entity,
 landing time and header line.  Landing writes each listed file's lines under
-``<landing>/<entity>/`` in a generic, header-independent layout: the fields
-as a map from column name to text (the feed's known columns, then any other
-columns the file had, in their original order), plus the file name, line
-number and landing time.  A file whose header drifts (extra, missing or
-reordered columns) therefore lands without any schema change, and the bronze
-hop decides later which names are known.
+``<landing>/<entity>/`` in a generic, header-independent layout: the feed's
+known columns as a map from name to text, the JSON text of any other columns
+exactly as it was delivered, and the file name, line number and landing time.
+A file whose header drifts (extra, missing or reordered columns) therefore
+lands without any schema change, and the bronze hop decides later which names
+are known.  A listed file without lines lands as one placeholder row, so that
+the trigger which reads it can be told.
 
 Landing is one Spark job per call: rows of listed files are kept by a
 semi-join with the manifest, the field maps are built with JVM expressions,
-and files are written partitioned by file so each lands under its own name.  ``after``/``before`` land only
-files whose ``landed_at`` falls in that window, which is how a schedule of
-arrivals is replayed.
+and files are written partitioned by file so each lands under its own name.
+``after``/``before`` land only files whose ``landed_at`` falls in that window,
+which is how a schedule of arrivals is replayed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, MapType, StringType, StructField, StructType, TimestampType
 
 from tarmac.operators.sizing import broadcast_if_small
 from tarmac.session import path_exists
@@ -29,9 +30,11 @@ from tarmac.sources.feeds import FEEDS, FeedSpec, read_feed, read_manifest
 # The landed layout shared by every entity.
 LANDED_SCHEMA = StructType([
     StructField("fields", MapType(StringType(), StringType()), True),
+    StructField("rescued", StringType(), True),
     StructField("_source_file", StringType(), True),
     StructField("_line", IntegerType(), True),
     StructField("_ingested_at", TimestampType(), True),
+    StructField("placeholder", BooleanType(), True),
     StructField("file", StringType(), True),
 ])
 
@@ -43,18 +46,23 @@ def entity_dir(landing: str, spec: FeedSpec) -> str:
 def landed_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec) -> DataFrame:
     """Feed rows of the listed files, in the landed layout.
 
-    The field map holds the feed's known columns (null when the file lacked
-    them) followed by the fields the file had beyond them, in their original
-    order.  Rows are kept only for files listed in ``manifest`` (a semi-join;
+    The field map holds the feed's known columns, null when the file lacked
+    them.  Rows are kept only for files listed in ``manifest`` (a semi-join;
     the manifest is broadcast only when its size is checked).
     """
     files = manifest.filter(F.col("entity") == spec.entity).select(F.col("file_name").alias("_source_file"))
     listed = rows.join(broadcast_if_small(files), "_source_file", "left_semi")
     known = F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))])
-    extra = F.from_json(F.col("_rescued_data"), MapType(StringType(), StringType()))
-    fields = F.when(F.col("_rescued_data").isNull(), known).otherwise(F.map_concat(known, extra))
-    return listed.select(fields.alias("fields"), "_source_file", "_line", "_ingested_at",
-                         F.col("_source_file").alias("file"))
+    return listed.select(known.alias("fields"), F.col("_rescued_data").alias("rescued"), "_source_file", "_line",
+                         "_ingested_at", F.lit(False).alias("placeholder"), F.col("_source_file").alias("file"))
+
+
+def empty_files(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """A placeholder in the landed layout for each listed file that has no rows."""
+    absent = manifest.join(rows.select(F.col("_source_file").alias("file_name")).distinct(), "file_name", "left_anti")
+    known = {"_source_file": F.col("file_name"), "file": F.col("file_name"), "_ingested_at": F.col("landed_at"),
+             "placeholder": F.lit(True)}
+    return absent.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA])
 
 
 def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=None, before=None) -> int:
@@ -69,26 +77,28 @@ def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=
     if before is not None:
         manifest = manifest.filter(F.col("landed_at") < F.lit(before).cast("timestamp"))
     if path_exists(spark, entity_dir(landing, spec)):  # a repeated landing adds nothing
-        done = read_landed(spark, landing, spec).select(F.col("file").alias("file_name")).distinct()
+        done = read_landed(spark, landing, spec, placeholders=True).select(F.col("file").alias("file_name")).distinct()
         manifest = manifest.join(done, "file_name", "left_anti")
     rows = read_feed(spark, root, spec)
-    landed = landed_rows(rows, manifest, spec)
+    landed = landed_rows(rows, manifest, spec).unionByName(empty_files(rows, manifest))
     # contiguous ranges of (file, line): sorting for the per-file write runs in
     # parallel, and a very large file is written by several tasks
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    landed.repartitionByRange(parts, "file", "_line").write.mode("append").partitionBy("file") \
+    landed.repartitionByRange("file", "_line").write.mode("append").partitionBy("file") \
         .parquet(entity_dir(landing, spec))
     return manifest.count()
 
 
-def read_landed(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
+def read_landed(spark: SparkSession, landing: str, spec: FeedSpec, placeholders: bool = False) -> DataFrame:
     """Everything landed so far for one entity, as a batch DataFrame."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(entity_dir(landing, spec))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(entity_dir(landing, spec))
+    return landed if placeholders else landed.filter("not placeholder")
 
 
-def stream_landed(spark: SparkSession, landing: str, spec: FeedSpec, max_files: int | None = None) -> DataFrame:
+def stream_landed(spark: SparkSession, landing: str, spec: FeedSpec, max_files: int | None = None,
+                  placeholders: bool = False) -> DataFrame:
     """Landed files of one entity as a file stream: each trigger reads only new files."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(entity_dir(landing, spec))
+    landed = reader.parquet(entity_dir(landing, spec))
+    return landed if placeholders else landed.filter("not placeholder")

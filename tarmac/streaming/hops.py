@@ -14,8 +14,9 @@ finishes before the silver hop starts.
   checkpointed, so first-wins survives restarts, and it is a JVM operator
   (RocksDB-backed when the cluster enables that provider).
 * Sinks are written from ``foreachBatch`` into one folder per batch id,
-  overwritten on replay, so a batch that is retried after a failure is
-  written exactly once.
+  so a batch that is retried after a failure is written exactly once.  A
+  folder that is already complete stays as it is: new file names would reach
+  a stream that reads the table a second time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from tarmac.functions import broken_rules, fail_fast
 from tarmac.session import path_exists
@@ -34,16 +36,25 @@ from tarmac.sources.schema import RESCUED
 META = ("_source_file", "_line", "_ingested_at")
 
 
-def align_to_schema(landed: DataFrame, pinned: Sequence[str]) -> DataFrame:
+def align_to_schema(landed: DataFrame, spec: FeedSpec, pinned: Sequence[str]) -> DataFrame:
     """Landed rows as bronze rows: pinned columns by name, the rest rescued as JSON.
 
-    A pinned column the file lacks is null; a header column outside the
-    pinned schema goes into ``_rescued_data`` (in header order, null values
-    left out); rows with nothing to rescue get null.
+    A pinned column the file lacks is null.  When the feed's known columns are
+    pinned, the text of all other columns passes into ``_rescued_data`` as it
+    was delivered, well-formed or not.  Under another schema it is rebuilt: the
+    columns outside the schema in header order, null values left out, and null
+    when there are none; text that is no JSON object still passes unchanged.
     """
     names = list(pinned)
-    extras = F.map_filter("fields", lambda k, v: ~k.isin(names) & v.isNotNull())
-    rescued = F.when(F.size(extras) > 0, F.to_json(extras))
+    rescued = F.col("rescued")
+    if set(names) != set(spec.columns):
+        extra = F.from_json("rescued", MapType(StringType(), StringType()))
+        landed = landed.withColumns({
+            "fields": F.when(extra.isNull(), F.col("fields")).otherwise(F.map_concat("fields", extra)),
+            "unread": F.when(extra.isNull(), rescued),
+        })
+        extras = F.map_filter("fields", lambda k, v: ~k.isin(names) & v.isNotNull())
+        rescued = F.coalesce("unread", F.when(F.size(extras) > 0, F.to_json(extras)))
     return landed.select(*[F.col("fields")[c].alias(c) for c in names], rescued.alias(RESCUED), *META)
 
 
@@ -61,7 +72,7 @@ def run_available(query_builder, checkpoint: str, target: str | None = None):
 def bronze_hop(spark: SparkSession, landing: str, spec: FeedSpec, pinned: Sequence[str], target: str,
                checkpoint: str) -> None:
     """Append newly landed rows of one feed to its bronze table."""
-    rows = align_to_schema(stream_landed(spark, landing, spec), pinned)
+    rows = align_to_schema(stream_landed(spark, landing, spec), spec, pinned)
     run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
 
 
@@ -95,15 +106,17 @@ def batch_writer(outputs: Mapping[str, Callable[[DataFrame], DataFrame]], roots:
     """A ``foreachBatch`` function writing several outputs, one folder per batch id.
 
     ``outputs`` maps an output name to a function of the prepared batch;
-    each result is written to ``<root>/batch_id=<id>`` with overwrite, so a
-    replayed batch replaces its own earlier attempt.  The prepared batch is
-    persisted for the duration of the call and released after.
+    each result is written to ``<root>/batch_id=<id>``.  A replayed batch
+    replaces an attempt that was cut short and skips a complete one.  The
+    prepared batch is persisted for the duration of the call and released after.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch).persist()
         try:
             for name, fn in outputs.items():
-                fn(prepared).write.mode("overwrite").parquet(f"{roots[name]}/batch_id={batch_id}")
+                folder = f"{roots[name]}/batch_id={batch_id}"
+                if not path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+                    fn(prepared).write.mode("overwrite").parquet(folder)
         finally:
             prepared.unpersist()
     return write

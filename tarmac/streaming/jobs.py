@@ -65,9 +65,8 @@ def csv_stream_scan(spark: SparkSession, root: str, triggers=SCAN_TRIGGERS) -> D
 
     Files land in windows bounded by the trigger instants; after each window
     one ``availableNow`` trigger runs on the same checkpoint and logs, per
-    file it read, the trigger number and row count.  A file never seen by a
-    trigger would be missing from the log; an empty file is attributed to
-    the trigger of its landing window.
+    file it read, the trigger number and row count.  Empty files are read by a
+    trigger like any other; a file that no trigger has read has a null batch.
     """
     chain = Chain(spark, root, "stream-scan")
     spark = chain.spark
@@ -76,24 +75,19 @@ def csv_stream_scan(spark: SparkSession, root: str, triggers=SCAN_TRIGGERS) -> D
     bounds = [None, *triggers, None]
     for number in range(len(bounds) - 1):
         chain.land("bookings", bounds[number], bounds[number + 1])
-        stream = stream_landed(spark, chain.landing, BOOKINGS)
+        stream = stream_landed(spark, chain.landing, BOOKINGS, placeholders=True)
 
         def record(batch: DataFrame, batch_id: int, number=number) -> None:
-            counts = batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+            counts = batch.groupBy(F.col("_source_file").alias("file_name")).agg(F.count_if(~F.col("placeholder")).alias("rows"))
             counts.withColumn("batch", F.lit(number)).write.mode("overwrite").parquet(
                 f"{log_root}/batch_id={batch_id}")
 
         hops.run_available(stream.writeStream.foreachBatch(record), checkpoint)
     seen = hops.read_batches(spark, log_root, "file_name string, rows bigint, batch int").select(
         "file_name", "rows", "batch")
-    window_of = F.lit(len(bounds) - 2)
-    for number in reversed(range(len(bounds) - 2)):
-        window_of = F.when(F.col("landed_at") < F.lit(bounds[number + 1]).cast("timestamp"), F.lit(number)) \
-            .otherwise(window_of)
-    files = read_manifest(spark, root).filter(F.col("entity") == "bookings").select("file_name", "landed_at")
+    files = read_manifest(spark, root).filter(F.col("entity") == "bookings").select("file_name")
     return files.join(seen, "file_name", "left").select(
-        "file_name", F.coalesce(F.col("batch"), window_of).cast("int").alias("batch"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+        "file_name", "batch", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
 # silver -----------------------------------------------------------------------------

@@ -176,6 +176,8 @@ def test_upsert_and_high_water_mark(spark):
                                       ("b5", 5.0, d(2025, 3, 11)), ("b6", 6.0, None)], schema)
     assert [r.booking_id for r in newer_than(incoming, "booking_date", mark).collect()] == ["b5"]
     assert newer_than(incoming, "booking_date", None).count() == 4  # no mark: everything loads
+    late = newer_than(incoming, "booking_date", mark, lookback_days=36500)
+    assert late.count() == incoming.where("booking_date is not null").count() > 1
     correction = spark.createDataFrame([("b1", 9.0, d(2025, 3, 9)), ("b7", 7.0, d(2025, 3, 12))], schema)
     once = _rows(upsert(table, correction, ["booking_id"]))
     twice = _rows(upsert(table, correction, ["booking_id"]))

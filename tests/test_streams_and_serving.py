@@ -14,10 +14,11 @@ from tarmac.operators.upsert import upsert
 from tarmac.plans import quality
 from tarmac.plans.pipeline import Build
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, PASSENGERS, read_feed
-from tarmac.sources.landing import read_landed
+from tarmac.sources.landing import landed_rows, read_landed
 from tarmac.sources.serving import TableStore, multiset_diff, conform
 from tarmac.sources.tables import VersionedTable
 from tarmac.streaming.chain import Chain
+from tarmac.streaming.hops import align_to_schema, batch_writer
 from tarmac.streaming.jobs import SILVER_COLUMNS
 
 SPLIT = dt.datetime(2025, 1, 1)
@@ -130,3 +131,35 @@ def test_markers_and_upserts_through_the_file_system_api(spark, tmp_path):
     for ids in ([1, 2], [2, 3], [4]):
         upsert(table, spark.createDataFrame([(i,) for i in ids], "id long"), ["id"])
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4] and table.current_version() == 2
+
+
+def test_empty_files_are_landed_and_read_once(spark, sf, tmp_path):
+    listed = spark.read.parquet(f"{sf}/landed_files.parquet")
+    empty = listed.where("entity = 'airports'").agg(F.min("file_name")).first()[0]
+    listed.write.parquet(f"{tmp_path}/landed_files.parquet")
+    spark.read.parquet(f"{sf}/airport_rows.parquet").where(F.col("_source_file") != empty).write.parquet(
+        f"{tmp_path}/airport_rows.parquet")
+    chain = Chain(spark, str(tmp_path), "test-empty")
+    for _ in range(2):
+        chain.land("airports")
+    landed = read_landed(spark, chain.landing, AIRPORTS, placeholders=True).where("placeholder")
+    assert [(r._source_file, r.fields) for r in landed.collect()] == [(empty, None)]
+    assert read_landed(spark, chain.landing, AIRPORTS).where(F.col("_source_file") == empty).isEmpty()
+
+
+def test_rescued_text_reaches_bronze_unchanged(spark, sf):
+    texts = ['{"a":1}', '{"a":null}', '{"a":"1","a":"2"}', '{"a":', None]  # made up, some deliberately malformed
+    one = read_feed(spark, sf, AIRPORTS).limit(1).drop("_rescued_data")
+    rows = one.crossJoin(spark.createDataFrame([(t,) for t in texts], "_rescued_data string"))
+    landed = landed_rows(rows, spark.read.parquet(f"{sf}/landed_files.parquet"), AIRPORTS)
+    bronze = align_to_schema(landed, AIRPORTS, AIRPORTS.columns).collect()
+    assert {r._rescued_data for r in bronze} == set(texts)
+    assert len({tuple(r[c] for c in AIRPORTS.columns) for r in bronze}) == 1 and bronze[0][AIRPORTS.key]
+
+
+def test_replayed_batch_keeps_its_files(spark, tmp_path):
+    write = batch_writer({"rows": lambda b: b}, {"rows": str(tmp_path)}, prepare=lambda b: b)
+    write(spark.range(3), 0)
+    before = sorted(p.name for p in (tmp_path / "batch_id=0").iterdir())
+    write(spark.range(3), 0)
+    assert sorted(p.name for p in (tmp_path / "batch_id=0").iterdir()) == before
