@@ -52,14 +52,13 @@ def pinned_names(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if f.name != RESCUED]
 
 
-def schema_positions(manifest: DataFrame) -> DataFrame:
-    """entity, position, column_name, data_type for every pinned schema."""
-    pinned = first_headers(manifest)
-    cols = pinned.select("entity", F.posexplode("pinned").alias("pos", "column_name"))
-    cols = cols.select("entity", (F.col("pos") + 1).cast("int").alias("position"), "column_name")
-    rescued = pinned.select("entity", (F.size("pinned") + 1).cast("int").alias("position"),
-                            F.lit(RESCUED).alias("column_name"))
-    return cols.unionByName(rescued).withColumn("data_type", F.lit("string"))
+def stored_schemas(spark: SparkSession, location: str) -> DataFrame:
+    """entity, position, column_name, data_type of every schema that :func:`pin_schema` stored at ``location``."""
+    entity = F.regexp_extract(F.input_file_name(), r"([^/]+)\.schema\.json$", 1)
+    columns = spark.read.schema("fields array<struct<name: string, type: string>>").json(f"{location.rstrip('/')}/*.schema.json")
+    columns = columns.select(entity.alias("entity"), F.posexplode("fields").alias("at", "field"))
+    return columns.select("entity", (F.col("at") + 1).cast("int").alias("position"), F.col("field.name").alias("column_name"),
+                          F.col("field.type").alias("data_type"))
 
 
 def drift(manifest: DataFrame) -> DataFrame:

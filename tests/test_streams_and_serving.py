@@ -15,6 +15,7 @@ from tarmac.plans import quality
 from tarmac.plans.pipeline import Build
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, PASSENGERS, read_feed
 from tarmac.sources.landing import landed_rows, read_landed
+from tarmac.sources.schema import pin_schema, stored_schemas
 from tarmac.sources.serving import TableStore, multiset_diff, conform
 from tarmac.sources.tables import VersionedTable
 from tarmac.streaming.chain import Chain
@@ -163,3 +164,13 @@ def test_replayed_batch_keeps_its_files(spark, tmp_path):
     before = sorted(p.name for p in (tmp_path / "batch_id=0").iterdir())
     write(spark.range(3), 0)
     assert sorted(p.name for p in (tmp_path / "batch_id=0").iterdir()) == before
+
+
+def test_a_pinned_schema_outlives_its_first_file(spark, sf, tmp_path):
+    location = f"{tmp_path}/schemas"
+    first = pin_schema(spark, sf, "airports", location)
+    listed = spark.read.parquet(f"{sf}/landed_files.parquet")
+    listed.withColumn("header", F.lit("other,names")).write.parquet(f"{tmp_path}/landed_files.parquet")
+    assert pin_schema(spark, str(tmp_path), "airports", location) == first
+    stored = stored_schemas(spark, location).orderBy("position").collect()
+    assert [(r.entity, r.column_name) for r in stored] == [("airports", name) for name in first.names]
