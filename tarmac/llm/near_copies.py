@@ -68,18 +68,20 @@ def sketches(texts: DataFrame) -> DataFrame:
 
 
 def profiles(texts: DataFrame) -> DataFrame:
-    """``key`` with its whole shingle set, one byte of each signature value, and its smallest shingles."""
+    """``key`` with its whole shingle set, one byte of each signature value, its bands, and its smallest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             sets = list(shingle_sets(block))
+            signatures = [min_max(x) for x in sets]
             yield pa.record_batch({
                 "key": block["key"], "shingles": pa.array([x.tobytes() for x in sets], pa.binary()),
-                "signature": pa.array([min_max(x).astype(np.uint8).tobytes() for x in sets], pa.binary()),
+                "signature": pa.array([x.astype(np.uint8).tobytes() for x in signatures], pa.binary()),
+                "bands": pa.array([bands_of(x).tobytes() for x in signatures], pa.binary()),
                 "smallest": pa.array([(x[:SMALLEST] >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary()),
             })
 
-    return texts.mapInArrow(run, "key long, shingles binary, signature binary, smallest binary")
+    return texts.mapInArrow(run, "key long, shingles binary, signature binary, bands binary, smallest binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -103,8 +105,8 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket, aren't connected yet, and may be similar enough.
 
     ``members`` has a row for each bucket (``band`` and its number ``place``) and
-    document: key, component, n, signature, smallest, and ``parts``, into how many
-    blocks the bucket is split.  Every two blocks of a bucket meet in a task of
+    document: key, component, n, signature, bands, smallest, and ``parts``, into how
+    many blocks the bucket is split.  Every two blocks of a bucket meet in a task of
     their own, so a bucket may hold any number of documents.  There, signatures
     rule out most pairs; the smallest shingles of the others are compared, which
     is exact for sets of up to SMALLEST.  A similar pair is missed with a chance
@@ -114,6 +116,7 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         key, component, n, block = (table[c].to_numpy() for c in ("key", "component", "n", "block"))
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, 2 * HASHES)
+        bands = np.frombuffer(b"".join(table["bands"].to_pylist()), np.uint64).reshape(-1, BANDS)
         smallest = [np.frombuffer(x, np.uint32) for x in table["smallest"].to_pylist()]
         place, one, other = (table[c][0].as_py() for c in ("place", "one", "other"))
         found = []
@@ -122,9 +125,8 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
             if one != other:
                 fits &= block != block[i]
             rest = np.flatnonzero(fits)
-            same = signature[rest] == signature[i]
-            rest, same = rest[close := same.mean(axis=1) >= percent / 100 - 0.17], same[close]
-            first = same.reshape(-1, BANDS, 4).all(axis=2).argmax(axis=1)  # a pair counts in the first bucket that it shares
+            rest = rest[(signature[rest] == signature[i]).mean(axis=1) >= percent / 100 - 0.17]
+            first = (bands[rest] == bands[i]).argmax(axis=1)  # a pair counts in the first bucket that it shares
             found += [(key[i], key[j]) for j in rest[first == place] if may_match(smallest[i], smallest[j], n[i], n[j], percent)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
@@ -185,7 +187,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         members = materialize(members, f"{folder}/grouped")
         split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("low < high")
         split = materialize(split.select("band", "parts"), f"{folder}/split")
-        open_members = members.join(split, "band").join(known.select("key", "signature", "smallest"), "key").select("band", "place", "key", "n", "component", "parts", "signature", "smallest")
+        open_members = members.join(split, "band").join(known.select("key", "signature", "bands", "smallest"), "key").select("band", "place", "key", "n", "component", "parts", "signature", "bands", "smallest")
         pairs = materialize(likely(open_members, percent).distinct(), f"{folder}/pairs")
         more = materialize(confirmed(pairs, known, percent), f"{folder}/more-links")
         groups = materialize(components(links.union(more), f"{folder}/all"), f"{folder}/all-groups")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,22 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
     assert got == groups_by_brute_force(rows)
 
 
+def candidates(spark, place: int, signatures: np.ndarray, bands: np.ndarray, n: int, smallest: list[np.ndarray]) -> list[tuple]:
+    """What the comparison inside a bucket finds for two made-up documents, 1 and 2."""
+    rows = [(7, place, key, n, key, 1, *(bytearray(x.tobytes()) for x in (signatures[key - 1], bands[key - 1], smallest[key - 1]))) for key in (1, 2)]
+    members = spark.createDataFrame(rows, "band long, place int, key long, n long, component long, parts int, signature binary, bands binary, smallest binary")
+    return [tuple(r) for r in near.likely(members, 75).collect()]
+
+
+def test_pair_meets_in_its_first_shared_band_though_bytes_of_an_earlier_one_agree(spark):
+    signatures = np.zeros((2, 2 * near.HASHES), np.uint8)
+    bands = np.arange(2 * near.BANDS, dtype=np.uint64).reshape(2, -1)
+    bands[:, 5:] = 99
+    smallest = [np.arange(100, dtype=np.uint32)] * 2
+    assert candidates(spark, 5, signatures, bands, 100, smallest) == [(1, 2)]
+    assert candidates(spark, 6, signatures, bands, 100, smallest) == []
+
+
 def test_near_copies_of_odd_tables(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c"), (None, "a b c"), (4, "a b C"), (4, "a b c"), (2, "A b c"), (7, None)]
