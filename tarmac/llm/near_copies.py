@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ SHINGLE = 5
 BANDS = 32
 HASHES = 2 * BANDS  # two permutations a band, each giving a minimum and a maximum
 SMALLEST = 256  # shingles kept for a first comparison
+MISSED = 1e-7  # chance that an estimate rules out a pair that is just similar enough
 BLOCK = 1000  # documents of a bucket compared in one task
 FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -109,8 +111,9 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
     many blocks the bucket is split.  Every two blocks of a bucket meet in a task of
     their own, so a bucket may hold any number of documents.  There, signatures
     rule out most pairs; the smallest shingles of the others are compared, which
-    is exact for sets of up to SMALLEST.  A similar pair is missed with a chance
-    of about one in ten thousand, if it is just similar enough.
+    is exact for sets of up to SMALLEST.  Each of these two estimates leaves a
+    margin that a pair which is just similar enough exceeds with a chance of
+    MISSED, far less often than such a pair shares no bucket.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -125,7 +128,7 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
             if one != other:
                 fits &= block != block[i]
             rest = np.flatnonzero(fits)
-            rest = rest[(signature[rest] == signature[i]).mean(axis=1) >= percent / 100 - 0.17]
+            rest = rest[(signature[rest] == signature[i]).mean(axis=1) >= percent / 100 - margin(2 * HASHES)]
             first = (bands[rest] == bands[i]).argmax(axis=1)  # a pair counts in the first bucket that it shares
             found += [(key[i], key[j]) for j in rest[first == place] if may_match(smallest[i], smallest[j], n[i], n[j], percent)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
@@ -136,6 +139,11 @@ def likely(members: DataFrame, percent: int) -> DataFrame:
     return split.groupBy("band", "one", "other").applyInArrow(run, "a long, b long")
 
 
+def margin(sampled: int) -> float:
+    """How far a share among ``sampled`` members may fall below the true one, but for a chance of MISSED (Hoeffding's bound)."""
+    return math.sqrt(-math.log(MISSED) / (2 * max(sampled, 1)))
+
+
 def may_match(x: np.ndarray, y: np.ndarray, n_x: int, n_y: int, percent: int) -> bool:
     """Whether two sets of n_x and n_y may be similar enough, by their smallest members."""
     whole = max(n_x, n_y) <= SMALLEST
@@ -144,7 +152,9 @@ def may_match(x: np.ndarray, y: np.ndarray, n_x: int, n_y: int, percent: int) ->
         x, y = x[: np.searchsorted(x, top, side="right")], y[: np.searchsorted(y, top, side="right")]
     both = len(np.intersect1d(x, y))
     union = len(x) + len(y) - both
-    return both >= union * (percent / 100 - (1e-6 if whole else 4 * (0.1875 / max(union, 1)) ** 0.5))
+    if whole:  # two shared shingles may have the same upper half
+        return 100 * (both + 1) >= percent * union
+    return both >= union * (percent / 100 - margin(union))
 
 
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:

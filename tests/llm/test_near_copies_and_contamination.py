@@ -87,6 +87,18 @@ def test_pair_meets_in_its_first_shared_band_though_bytes_of_an_earlier_one_agre
     assert candidates(spark, 6, signatures, bands, 100, smallest) == []
 
 
+def test_estimates_leave_room_for_unlucky_samples(spark):
+    """Two large sets may be similar though 55 % of their signatures and 62 % of their smallest shingles agree."""
+    signatures = np.zeros((2, 2 * near.HASHES), np.uint8)
+    signatures[1, 70:] = 1
+    bands = np.zeros((2, near.BANDS), np.uint64)
+    x = np.arange(0, 2 * near.SMALLEST, 2, dtype=np.uint32)
+    y = x.copy()
+    y[1:240:4] += 1
+    assert round(len(np.intersect1d(x, y)) / len(np.union1d(x, y)), 2) == 0.62
+    assert candidates(spark, 0, signatures, bands, 1000, [x, y]) == [(1, 2)]
+
+
 def test_near_copies_of_odd_tables(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c"), (None, "a b c"), (4, "a b C"), (4, "a b c"), (2, "A b c"), (7, None)]
