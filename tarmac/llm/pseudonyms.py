@@ -25,6 +25,8 @@ PATTERN = re.compile(
     |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))""",
     re.VERBOSE,
 )
+CARD = re.compile(r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)")  # as cards are printed
+PHONE_DIGITS = {"1": 11, "7": 11, "33": 11, "34": 11, "44": 12, "45": 10, "47": 10, "48": 11, "61": 11, "91": 12}  # with the country code, where numbers have one length
 KINDS = ("email", "phone", "date", "social", "ip", "card")
 
 
@@ -110,6 +112,48 @@ def mailbox(name: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
+def ends(text: str, match: re.Match, loose: bool) -> Iterator[int]:
+    """Where the value that begins at ``match`` may end, the likeliest first.
+
+    A match may have run into a number behind the value.  A card number ends
+    where its printed form does; if ``loose``, any grouping of digits will do.
+    A phone number ends at its country's length, before another personal value,
+    or else as late as its 15 digits allow.
+    """
+    if match.lastgroup == "card":
+        if printed := CARD.match(text, match.start(), match.end()):
+            yield printed.end()
+        if loose:
+            yield match.end()
+    elif match.lastgroup == "phone":
+        groups = [m.end() for m in re.finditer(r"\d+", match[0])]
+        sizes = {match.start() + end: len(re.sub(r"\D", "", match[0][:end])) for end in groups}
+        fits = [end for end, size in sizes.items() if 7 <= size <= 15]
+        digits = re.sub(r"\D", "", match[0])
+        whole = PHONE_DIGITS.get(digits[:1]) or PHONE_DIGITS.get(digits[:2])
+        yield from (end for end in fits if sizes[end] == whole)
+        yield from (end for end in fits if (behind := PATTERN.match(text, end + 1)) and behind.lastgroup in ("date", "social", "ip"))
+        yield from reversed(fits)
+    else:
+        yield match.end()
+
+
+def replace_values(text: str, known: Callable[[str, str], str | None]) -> tuple[str, Counter]:
+    """``text`` with each value that ``known`` has a pseudonym for replaced, and how many of each kind."""
+    out, done, copied, begin, refused = [], Counter(), 0, 0, 0
+    while match := PATTERN.search(text, begin):
+        kind, start = match.lastgroup, match.start()
+        for end in ends(text, match, start >= refused):
+            if (new := known(kind, text[start:end])) is not None:
+                out += text[copied:start], new
+                done[kind] += 1
+                copied = begin = end
+                break
+        else:  # another value may begin inside
+            begin, refused = start + 1, max(refused, match.end())
+    return "".join([*out, text[copied:]]), done
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in whole texts by keyed pseudonyms of the same form.
 
@@ -132,15 +176,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         for block in blocks(batches, "text"):
             texts, counts = [], []
             for text in block["text"].to_pylist():
-                done = Counter()
-
-                def new(match: re.Match) -> str:
-                    found = known(match.lastgroup, match[0])
-                    done[match.lastgroup] += found is not None
-                    return match[0] if found is None else found
-
-                texts.append(PATTERN.sub(new, text) if text else text)
-                counts.append([(k, n) for k, n in done.items() if n])
+                new, done = replace_values(text, known) if text else (text, {})
+                texts.append(new)
+                counts.append(list(done.items()))
             yield pa.record_batch({"doc_id": block["doc_id"], "text": pa.array(texts, pa.string()), "replaced": pa.array(counts, pa.map_(pa.string(), pa.int64()))})
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, "doc_id long, text string, replaced map<string, long>")

@@ -145,6 +145,19 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert len({pseudonym("date", f"2024-01-{d:02}", b"k") for d in range(1, 32)}) == 31
 
 
+def test_values_next_to_other_numbers_are_replaced(spark):
+    """The numbers and addresses below are made up for this test."""
+    phone, card, ip = "+1 (826) 555-4081", "4337 1665 9846 4399", "190.137.223.12"
+    texts = [phone, card, ip, f"{phone} {ip}", f"{card} 12", f"{phone} 12", f"7 {card} 123", f"+49 30 901820 {ip}", f"12 34 56 {card}", f"{phone} {card}"]
+    got = [r for r in pseudonymise(rows(spark, texts), "k").orderBy("doc_id").collect()]
+    new_phone, new_card, new_ip = (r.text for r in got[:3])
+    assert new_phone != phone and new_card != card and new_ip != ip
+    assert [r.text for r in got[3:7]] == [f"{new_phone} {new_ip}", f"{new_card} 12", f"{new_phone} 12", f"7 {new_card} 123"]
+    assert got[7].text.endswith(f" {new_ip}") and "901820" not in got[7].text
+    assert [r.text for r in got[8:]] == [f"12 34 56 {new_card}", f"{new_phone} {new_card}"]
+    assert got[3].replaced == {"phone": 1, "ip": 1}
+
+
 def test_pipeline_keeps_one_clean_document_of_each_kind(spark, sf):
     got = {r.doc_id: r.text for r in corpus_pipeline.run(spark, sf).collect()}
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
