@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.bpe import WORD, Encoder, Vocabulary
-from tarmac.llm.words import blocks
+from tarmac.llm.words import blocks, mix
 
 SHARD_IDS = 1 << 20
 SHARD_SCHEMA = "part int, shard int, n_ids long, doc_ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
@@ -24,39 +24,43 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def re_pair(ids: np.ndarray, base: int, least: int = 64, rounds: int = 6) -> tuple[np.ndarray, np.ndarray]:
+def re_pair(ids: np.ndarray, base: int, least: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent neighbouring pairs by new symbols, again and again.
 
     Each round counts all pairs and gives every pair that occurs ``least`` times
     or more a symbol from ``base`` up.  Where chosen pairs overlap, the more
-    frequent one is replaced.  It ends when no pair is frequent, or after
-    ``rounds``.  Returns the rules (two symbols each, which may be symbols of
+    frequent one is replaced.  It ends when no pair is frequent.  Returns the rules (two symbols each, which may be symbols of
     earlier rules) and the sequence that is left.
     """
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
     place = max(1, len(ids).bit_length())
-    for _ in range(rounds if len(ids) > 1 else 0):
+    at = np.arange(len(ids) - 1)  # where pairs begin that may be frequent: others only get rarer
+    while len(at):
         width = int(symbols.max()).bit_length()
         if 2 * width + place > 63:
             break  # a pair and its position no longer fit in one integer
-        ranked = np.sort((symbols[:-1] << width | symbols[1:]) << place | np.arange(len(symbols) - 1))
+        ranked = np.sort((symbols[at] << width | symbols[at + 1]) << place | at)
         pairs, positions = ranked >> place, ranked & ((1 << place) - 1)
         begins = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
         counts = np.diff(np.r_[begins, len(pairs)])
         often = np.flatnonzero(counts >= least)
         if not len(often):
             break
-        often = often[np.argsort(counts[often], kind="stable")]
+        often = often[np.lexsort((mix(pairs[begins[often]].astype(np.uint64)), counts[often]))]  # in mixed order, neighbours of equal counts rarely wait for each other
         chosen = ragged(begins[often], counts[often])
         weight = np.zeros(len(symbols) + 1, np.int64)  # 1 + number of the chosen pair that begins here; larger for more frequent ones
         weight[positions[chosen] + 1] = np.repeat(np.arange(1, len(often) + 1), counts[often])
-        here = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        symbols[here] = base + sum(map(len, rules)) + weight[here + 1] - 1
-        pair = pairs[begins[often]]
+        index = np.arange(1, len(symbols))
+        run = np.maximum.accumulate(np.where(weight[1:-1] != weight[:-2], index, 0))  # in a run of one symbol, every second pair is replaced
+        here = np.flatnonzero((weight[1:-1] > weight[run - 1]) & (weight[1:-1] >= weight[2:]) & ((index - run) % 2 == 0))
+        used, rule = np.unique(weight[here + 1] - 1, return_inverse=True)
+        symbols[here] = base + sum(map(len, rules)) + rule
+        pair = pairs[begins[often[used]]]
         rules.append(np.stack([pair >> width, pair & ((1 << width) - 1)], axis=1))
-        left = np.ones(len(symbols), bool)
+        left, maybe = np.ones(len(symbols), bool), weight[1:] > 0
         left[here + 1] = False
-        symbols = symbols[left]
+        maybe[here] = maybe[np.maximum(here - 1, 0)] = True
+        symbols, at = symbols[left], np.flatnonzero(maybe[left][:-1])
     return np.concatenate(rules), symbols
 
 

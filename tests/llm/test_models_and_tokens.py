@@ -82,6 +82,15 @@ def test_pair_grammar_expands_to_what_it_replaced(ids):
         assert (read_span(symbols, grammar, lengths, 10, begin, end) == ids[begin:end]).all()
 
 
+@pytest.mark.parametrize("text", [np.arange(1000), np.zeros(1000, int)])
+def test_pair_grammar_leaves_no_frequent_pair(text):
+    """Two hundred copies of one text, and one symbol over and over."""
+    ids = np.tile(text, 200)
+    grammar, symbols = re_pair(ids, 1000)
+    pairs, counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
+    assert counts.max() < 64 and (expand(symbols, grammar, 1000) == ids).all()
+
+
 def test_token_counts_match_a_public_unigram_tokenizer(spark):
     pieces = {"▁": -3.0, "▁the": -2.0, "a": -3.1, "b": -3.3, "ab": -4.2, "aba": -6.05, "the": -4.7, "t": -5.2, "h": -5.9, "e": -5.03, "▁ab": -6.7, "中": -6.0}
     model = tokenizers.Tokenizer(tokenizers.models.Unigram([("?", -60.0), *pieces.items()], 0, False))
