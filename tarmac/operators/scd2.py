@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import keep_first
+from tarmac.operators.sizing import broadcast_if_small
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -90,7 +91,8 @@ def scd2_merge(
     New keys open a version; a key whose open version differs in a tracked
     column has it closed at ``as_of`` and a new one opened; unchanged and
     absent keys are untouched.  A key that ``source`` repeats fails the merge, as
-    it would open two versions at once.
+    it would open two versions at once.  So does a run older than an open version
+    that it meets; :func:`scd2_place` takes such runs.
     """
     at = F.lit(as_of).cast("timestamp")
     src = require_distinct_keys(require_keys(source.select(key, *tracked), key, "history merge"), key)
@@ -107,6 +109,9 @@ def scd2_merge(
     has_old = F.col("o_present").isNotNull()
     has_new = F.col("s_present").isNotNull()
     changed = has_old & has_new & ~_same(tracked, "o_", "s_")
+    late = has_new & ((F.col("o_from") > at) | (changed & (F.col("o_from") == at)))
+    error = F.concat(F.lit(f"history merge: the run is older than the open version of {key} "), F.col(key).cast("string"))
+    joined = joined.where(F.when(F.coalesce(late, F.lit(False)), F.raise_error(error).cast("boolean")).otherwise(True))
 
     old_version = F.when(
         has_old,
@@ -153,6 +158,22 @@ def scd2_rebuild(sources: DataFrame, key: str, tracked: Sequence[str], run_col:
     return versions
 
 
+def scd2_place(history: DataFrame, runs: DataFrame, arrived: DataFrame, key: str, tracked: Sequence[str],
+               run_col: str = "run_at") -> DataFrame:
+    """``history`` after further runs arrived, whatever their place in time.
+
+    ``runs`` holds the sources of all runs, the new ones included, and ``arrived``
+    the distinct keys in the new ones.  A run between older ones can split a version,
+    start it earlier or end what it brought itself where a later run sent the old
+    values again, which no version shows.  So the versions of the keys that
+    arrived are derived anew from all runs; other keys keep theirs.  The order in which runs
+    arrive makes no difference, and a run that arrives twice changes nothing.
+    """
+    keys = broadcast_if_small(arrived.select(key))
+    kept = history.join(keys, key, "left_anti").select(key, *tracked, VALID_FROM, VALID_TO)
+    return kept.unionByName(scd2_rebuild(runs.join(keys, key, "left_semi"), key, tracked, run_col))
+
+
 def classify_runs(sources: DataFrame, key: str, tracked: Sequence[str], run_col: str = "run_at") -> DataFrame:
     """Status of every (run, key) against the open version before the run.
 

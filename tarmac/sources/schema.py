@@ -77,3 +77,13 @@ def drift(manifest: DataFrame) -> DataFrame:
         F.array_sort(F.array_except("names", "pinned")).alias("extra_columns"),
     )
     return out.withColumn("reordered", (F.size("missing_columns") == 0) & (F.size("extra_columns") == 0))
+
+
+def read_pinned(spark: SparkSession, path: str, location: str) -> DataFrame:
+    """A Parquet table with the schema it had when it was first read; that is stored at ``location``."""
+    stored = read_text(spark, location)
+    if stored:
+        return spark.read.schema(StructType.fromJson(json.loads(stored))).parquet(path)
+    rows = spark.read.parquet(path)
+    write_text(spark, location, rows.schema.json())
+    return rows

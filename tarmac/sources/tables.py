@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarmac.session import path_exists, read_text, write_text
+from tarmac.session import path_exists, read_text, remove_path, write_text
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -41,6 +41,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     @property
     def _marker(self) -> str:
@@ -68,8 +69,14 @@ class VersionedTable:
         path = self.version_path(nxt)
         write_table(df, path, "overwrite", partition_by)
         write_text(self.spark, self._marker, str(nxt))
+        self._written.append(nxt)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_superseded(self) -> None:
+        """Remove the versions that this object has written, except the newest one."""
+        while len(self._written) > 1:
+            remove_path(self.spark, self.version_path(self._written.pop(0)))
+
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows to the current version in place (new files only)."""
         version = self.current_version()

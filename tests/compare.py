@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("booking_rows", "passenger_rows", "flight_rows", "airport_rows", "landed_files")
+RAW_TABLES = ("booking_rows", "passenger_rows", "flight_rows", "airport_rows", "landed_files", "booking_change_rows")
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

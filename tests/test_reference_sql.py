@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tarmac.plans import history, incremental, ingest, quality, reports, serving, star
+from tarmac.plans import history, incremental, ingest, quality, reports, serving, star, warehouse
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -48,6 +48,9 @@ CASES = {
 }
 
 MORE_CASES = {
+    "monthly_warehouse_refresh": (warehouse.monthly_warehouse_refresh, warehouse.MONTHLY_WAREHOUSE_REFRESH_SQL),
+    "late_extract_backfill": (warehouse.late_extract_backfill, warehouse.LATE_EXTRACT_BACKFILL_SQL),
+    "fact_partition_rewrite": (warehouse.fact_partition_rewrite, warehouse.FACT_PARTITION_REWRITE_SQL),
     "ingest_manifest": (ingest.ingest_manifest, ingest.INGEST_MANIFEST_SQL),
     "schema_infer_pin": (ingest.schema_infer_pin, ingest.SCHEMA_INFER_PIN_SQL),
     "schema_drift_report": (ingest.schema_drift_report, ingest.SCHEMA_DRIFT_REPORT_SQL),
