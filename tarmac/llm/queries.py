@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.alignment import alignment
 from tarmac.llm.bpe import Vocabulary, decode_ids, encode_texts
 from tarmac.llm.contamination import contamination
 from tarmac.llm.exact_copies import exact_copies
+from tarmac.llm.filter_audit import filter_audit
 from tarmac.llm.near_copies import near_copies
 from tarmac.llm.pseudonyms import pseudonymise
 from tarmac.llm.quality import QualityModel, quality_score, train_quality
 from tarmac.llm.repeated_passages import repeated_passages
 from tarmac.llm.token_counts import load_pieces, token_counts
 from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.llm.toxicity import toxicity_score, train_toxicity
 from tarmac.llm.url_filter import filter_urls
 from tarmac.session import new_run_dir
 from tarmac.sources.feeds import read_table
@@ -98,3 +101,23 @@ def document_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its length in words and tokens."""
     return token_counts(read_table(spark, root, "documents"), load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its toxicity score and verdict; a fifth of the documents is held out from training."""
+    docs, held = read_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, root, "labels").where(~held))
+    scored = docs.select("doc_id", held.alias("held_out"), toxicity_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, whatever their order."""
+    return filter_audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"), new_run_dir(spark, "filter-audit"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment(read_table(spark, root, "documents"), vocabulary(), model, new_run_dir(spark, "alignment"))

@@ -123,11 +123,16 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str, end_id
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(pack, SHARD_SCHEMA).write.parquet(path, compression="zstd")
 
 
-def encoder(vocabulary: Vocabulary):
-    """A function from a text to its ids, as :class:`~tarmac.llm.bpe.Encoder` gives them but in compiled code."""
+def encoder(vocabulary: Vocabulary, special: bool = True):
+    """A function from a text to its ids, as :class:`~tarmac.llm.bpe.Encoder` gives them but in compiled code.
+
+    Without ``special``, special tokens spelt out in a text are plain text.
+    """
     ranks = {token: i for i, token in enumerate(vocabulary.tokens) if i not in vocabulary.special.values()}
-    fast = tiktoken.Encoding("vocabulary", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
+    fast = tiktoken.Encoding("vocabulary", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special if special else {})
     slow = Encoder(vocabulary)
+    if not special:
+        slow.special = None
 
     def encode(text: str) -> np.ndarray:
         try:

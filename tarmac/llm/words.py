@@ -93,20 +93,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, edges - edges[0]
 
 
+def word_spans(raw: np.ndarray, edges: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the bytes of texts that begin and end at ``edges``."""
+    inside = alphabet.in_word[raw]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = edges[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(raw))]
+    begins[cuts] = inside[cuts]
+    ends[cuts - 1] = inside[cuts - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 class Words:
     """The words of an array of texts: ``hashes``, and ``first[i]:first[i+1]`` for text i."""
 
     def __init__(self, texts: pa.Array, alphabet: Alphabet):
         raw, edges = text_bytes(texts)
-        inside = alphabet.in_word[raw]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        cuts = edges[1:-1]
-        cuts = cuts[(cuts > 0) & (cuts < len(raw))]
-        begins[cuts] = inside[cuts]
-        ends[cuts - 1] = inside[cuts - 1]
-        begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        begin, end = word_spans(raw, edges, alphabet)
         self.hashes = PrefixHash(alphabet.codes[raw], BYTE_POWERS).spans(begin, end)
         self.first = np.searchsorted(begin, edges)
         self.counts = np.diff(self.first)
