@@ -32,14 +32,17 @@ def re_pair(ids: np.ndarray, base: int, least: int = 64) -> tuple[np.ndarray, np
     frequent one is replaced.  It ends when no pair is frequent.  Returns the rules (two symbols each, which may be symbols of
     earlier rules) and the sequence that is left.
     """
-    symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
-    place = max(1, len(ids).bit_length())
-    at = np.arange(len(ids) - 1)  # where pairs begin that may be frequent: others only get rarer
+    n = len(ids)
+    symbols, rules, made = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], 0
+    after, before = np.arange(1, n + 1), np.arange(-1, n)  # a linked list, so that late rounds touch only what may change
+    place, largest = max(1, n.bit_length()), int(ids.max(initial=0))
+    weight, maybe = np.zeros(n + 1, np.int32), np.zeros(n + 1, bool)
+    at = np.arange(n - 1)  # where pairs begin that may be frequent: others only get rarer
     while len(at):
-        width = int(symbols.max()).bit_length()
+        width = max(largest, base + made).bit_length()
         if 2 * width + place > 63:
             break  # a pair and its position no longer fit in one integer
-        ranked = np.sort((symbols[at] << width | symbols[at + 1]) << place | at)
+        ranked = np.sort((symbols[at] << width | symbols[after[at]]) << place | at)
         pairs, positions = ranked >> place, ranked & ((1 << place) - 1)
         begins = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
         counts = np.diff(np.r_[begins, len(pairs)])
@@ -47,21 +50,29 @@ def re_pair(ids: np.ndarray, base: int, least: int = 64) -> tuple[np.ndarray, np
         if not len(often):
             break
         often = often[np.lexsort((mix(pairs[begins[often]].astype(np.uint64)), counts[often]))]  # in mixed order, neighbours of equal counts rarely wait for each other
-        chosen = ragged(begins[often], counts[often])
-        weight = np.zeros(len(symbols) + 1, np.int64)  # 1 + number of the chosen pair that begins here; larger for more frequent ones
-        weight[positions[chosen] + 1] = np.repeat(np.arange(1, len(often) + 1), counts[often])
-        index = np.arange(1, len(symbols))
-        run = np.maximum.accumulate(np.where(weight[1:-1] != weight[:-2], index, 0))  # in a run of one symbol, every second pair is replaced
-        here = np.flatnonzero((weight[1:-1] > weight[run - 1]) & (weight[1:-1] >= weight[2:]) & ((index - run) % 2 == 0))
-        used, rule = np.unique(weight[here + 1] - 1, return_inverse=True)
-        symbols[here] = base + sum(map(len, rules)) + rule
+        weight[positions[ragged(begins[often], counts[often])]] = np.repeat(np.arange(1, len(often) + 1), counts[often])
+        chosen = np.flatnonzero(weight)  # in order; the weight is 1 + number of the pair that begins here, larger for more frequent ones
+        own = weight[chosen]
+        weight[chosen] = 0
+        touches = after[chosen[:-1]] == chosen[1:]
+        left, right = np.r_[0, np.where(touches, own[:-1], 0)], np.r_[np.where(touches, own[1:], 0), 0]
+        index = np.arange(len(chosen))
+        run = np.maximum.accumulate(np.where(own != left, index, 0))  # in a run of one symbol, every second pair is replaced
+        picked = (own > left[run]) & (own >= right) & ((index - run) % 2 == 0)
+        here = chosen[picked]
+        used, rule = np.unique(own[picked] - 1, return_inverse=True)
         pair = pairs[begins[often[used]]]
         rules.append(np.stack([pair >> width, pair & ((1 << width) - 1)], axis=1))
-        left, maybe = np.ones(len(symbols), bool), weight[1:] > 0
-        left[here + 1] = False
-        maybe[here] = maybe[np.maximum(here - 1, 0)] = True
-        symbols, at = symbols[left], np.flatnonzero(maybe[left][:-1])
-    return np.concatenate(rules), symbols
+        second = after[here]
+        symbols[here], symbols[second] = base + made + rule, -1
+        made += len(used)
+        after[here] = after[second]
+        before[after[here]] = here
+        maybe[chosen] = maybe[here] = maybe[np.maximum(before[here], 0)] = True
+        at = np.flatnonzero(maybe)
+        maybe[at] = False
+        at = at[(symbols[at] >= 0) & (after[at] < n)]
+    return np.concatenate(rules), symbols[symbols >= 0]
 
 
 def expansion_lengths(rules: np.ndarray, base: int) -> np.ndarray:
@@ -84,6 +95,16 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
+def expand_shard(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+    """As :func:`expand`, for many symbols: every rule is written out once, then copied where it is used."""
+    whole: list[bytes] = []
+    for a, b in rules.tolist():
+        whole.append((whole[a - base] if a >= base else a.to_bytes(4, "little")) + (whole[b - base] if b >= base else b.to_bytes(4, "little")))
+    texts = np.concatenate([np.arange(base, dtype="<u4"), np.frombuffer(b"".join(whole), "<u4")])
+    lengths = np.concatenate([np.ones(base, np.int64), np.array(list(map(len, whole)), np.int64) // 4])
+    return texts[ragged((np.cumsum(lengths) - lengths)[symbols], lengths[symbols])]
+
+
 def read_span(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int, begin: int, end: int) -> np.ndarray:
     """Ids ``begin:end`` of a shard, expanding only the symbols that hold them."""
     sizes = np.ones(len(symbols), np.int64)
@@ -167,13 +188,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2).astype(np.int64)
-                ids = expand(np.frombuffer(row["symbols"], np.uint32), rules, row["base"])
-                ids = ids.astype("<u4")
+                ids = expand_shard(np.frombuffer(row["symbols"], np.uint32), rules, row["base"])
                 begins = [0, *row["ends"][:-1]]
                 yield pa.record_batch({
-                    "part": pa.array([row["part"]] * len(begins), pa.int32()), "shard": pa.array([row["shard"]] * len(begins), pa.int32()), "begin": pa.array(begins, pa.int64()),
+                    "start": np.array(begins, np.int64) + row["start"],
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array([ids[a:b].tobytes() for a, b in zip(begins, row["ends"])], pa.binary()),
                 })
 
-    docs = shards.select("part", "shard", "base", "doc_ids", "ends", "rules", "symbols").mapInArrow(unpack, "part int, shard int, begin long, doc_id long, ids binary")
-    return docs.join(starts, ["part", "shard"]).select("doc_id", (F.col("start") + F.col("begin")).alias("start"), "ids")
+    placed = shards.join(starts, ["part", "shard"])  # before ids are written out, which takes several times the space
+    docs = placed.select("start", "base", "doc_ids", "ends", "rules", "symbols").mapInArrow(unpack, "start long, doc_id long, ids binary")
+    return docs.select("doc_id", "start", "ids")
