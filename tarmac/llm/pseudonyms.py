@@ -95,19 +95,27 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return mailbox(found, key)
 
 
+@lru_cache(4096)
+def letters_like(c: str) -> str:
+    """The letters among which ``c`` is replaced: a to z, or the lower-case letters near it in Unicode."""
+    if "a" <= c <= "z":
+        return "abcdefghijklmnopqrstuvwxyz"
+    near = map(chr, range(ord(c) & ~127, (ord(c) | 127) + 1))
+    return "".join(x for x in near if x.isalpha() and x.lower() == x and not x.isascii())
+
+
 def mailbox(name: str, key: bytes) -> str:
-    """The part of an address before the @: letters and digits change, other characters stay."""
-    number, size = 0, 1
-    bases = [(10, "0") if c in "0123456789" else (26, "a") if c.isalpha() else None for c in name]
-    for c, base in zip(name, bases):
-        if base:
-            number = number * base[0] + (ord(c) - ord(base[1]) if base[1] <= c <= "z" else ord(c.lower()[0])) % base[0]
-            size *= base[0]
+    """The part of an address before the @, in lower case: letters and digits change, other characters stay."""
+    name, number, size = name.lower(), 0, 1
+    alphabets = ["0123456789" if c in "0123456789" else letters_like(c) if c.isalpha() else "" for c in name]
+    for c, alphabet in zip(name, alphabets):
+        if alphabet:
+            number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
     number, out = permute(number, size, key, "email") if size > 1 else 0, []
-    for c, base in zip(reversed(name), reversed(bases)):
-        if base:
-            number, rest = divmod(number, base[0])
-            c = chr(ord(base[1]) + rest)
+    for c, alphabet in zip(reversed(name), reversed(alphabets)):
+        if alphabet:
+            number, rest = divmod(number, len(alphabet))
+            c = alphabet[rest]
         out.append(c)
     return "".join(reversed(out))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from tarmac.llm.repeated_passages import repeated_passages
 from tarmac.llm.token_counts import load_pieces, token_counts
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import toxicity_score, train_toxicity
-from tarmac.llm.url_filter import filter_urls
+from tarmac.llm.url_filter import filter_urls, host_and_path
 from tarmac.session import new_run_dir
 from tarmac.sources.feeds import read_table
 
 # Hosts and paths that are blocked or allowed whatever the URL looks like.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Parts of host names that mark a URL as unwanted when the trees learn.
+UNWANTED = ("ads?", "adult", "bets?", "casino", "clickbait", "escort", "gambling", "loans?", "pills?", "poker", "porn", "sex", "slots?", "spam", "viagra", "xxx")
 GOOD = 0.7  # the score from which a text counts as good
 
 
@@ -88,14 +91,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
+def labelled_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The URLs of all pages, ``blocked`` where a part of the host's name is a word that unwanted sites use."""
+    host, _ = host_and_path(F.col("url"))
+    return read_table(spark, root, "pages").select("url", host.rlike(rf"(^|[.-])({'|'.join(UNWANTED)})([.-]|$)").cast("int").alias("blocked"))
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page with the verdict on its URL."""
-    return filter_urls(read_table(spark, root, "pages"), URL_RULES)
+    return filter_urls(read_table(spark, root, "pages"), URL_RULES, labelled_urls(spark, root))
 
 
 def document_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with personal values replaced; PSEUDONYM_KEY, if set, is the secret key."""
-    return pseudonymise(read_table(spark, root, "documents"), os.environ.get("PSEUDONYM_KEY", "not secret"))
+    """Every document with personal values replaced under the secret key that PSEUDONYM_KEY holds.
+
+    Without it, a new key is drawn, so pseudonyms differ from one run to the next.
+    """
+    return pseudonymise(read_table(spark, root, "documents"), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -128,13 +128,40 @@ def test_url_rules_and_parts(spark):
     assert filter_urls(pages.limit(0), queries.URL_RULES).count() == 0
 
 
-def test_url_trees_learn_from_rules(spark):
-    """Made-up hosts: rules block some of those with many digits, and allow some of those without."""
+def test_url_trees_on_hosts_held_out(spark):
+    """Made-up hosts: those with many digits lead to poor pages, under every top-level domain."""
     pick = random.Random(5)
     name = lambda bad: "".join(pick.choice("0123456789" if bad else "abcdefgh") for _ in range(12))
-    pages = [(i, f"http://{name(i % 2)}.{'bad' if i % 2 else 'good'}.{'com' if i % 3 else 'org'}/{name(i % 2)}") for i in range(600)]
-    got = filter_urls(spark.createDataFrame(pages, "page_id long, url string"), {"bad.com/": "block", "good.com/": "allow"}).where("rule is null").collect()
+    pages = [(i, f"http://{name(i % 2)}.example.{'com' if i % 3 else 'org'}/{name(i % 2)}", i % 2) for i in range(600)]
+    pages += [(600, pages[1][1], 1), (601, "http://" + "1" * 50_000 + ".com/", 1), (602, None, 1)]
+    table = spark.createDataFrame(pages, "page_id long, url string, blocked int")
+    examples = table.where("page_id < 400").unionByName(table.where("page_id in (1, 602)"))
+    got = filter_urls(table, {"org/": "allow"}, examples).where("page_id >= 400 and rule is null").collect()
     assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in got) > 0.95 * len(got)
+    for only in (0, 1):
+        alike = filter_urls(table, {}, examples.where(F.col("blocked") == only))
+        assert {r.verdict for r in alike.collect()} == {"block" if only else "allow"}
+
+
+def test_page_urls_get_both_verdicts_under_one_domain(spark, data_dir):
+    found = queries.page_url_verdicts(spark, f"{data_dir}/sf0.1").where("rule is null and host like '%.com'")
+    assert {r.verdict for r in found.select("verdict").distinct().collect()} == {"allow", "block"}
+
+
+def test_mail_names_keep_links_and_never_meet(spark):
+    """The names are made up for this test."""
+    names = ["Anna.Lee", "anna.lee", "jos\u00e9", "jos\u0103", "jose", "\u0438\u0432\u0430\u043d", "\u00c9va1"]
+    new = [pseudonym("email", name, b"k" * 32) for name in names]
+    assert new[0] == new[1] and len(set(new[1:])) == len(new) - 1
+    assert all(a.lower() != b and len(a) == len(b) for a, b in zip(names, new))
+    short = [pseudonym("email", a + b, b"k" * 32) for a in "\u00e9\u00e8a" for b in "\u0438\u0439z"]
+    assert len(set(short)) == 9
+
+
+def test_without_a_key_pseudonyms_differ_between_runs(spark, sf, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    runs = [{r.doc_id: r.text for r in queries.document_pseudonyms(spark, sf).where("size(replaced) > 0").collect()} for _ in range(2)]
+    assert runs[0].keys() == runs[1].keys() and runs[0] != runs[1]
 
 
 def test_permutation_is_one_to_one():
