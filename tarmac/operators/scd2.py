@@ -85,6 +85,7 @@ def scd2_merge(
     key: str,
     tracked: Sequence[str],
     as_of,
+    distinct: bool = False,
 ) -> DataFrame:
     """Fold one run's source (one row per key) into ``history`` at ``as_of``.
 
@@ -92,10 +93,13 @@ def scd2_merge(
     column has it closed at ``as_of`` and a new one opened; unchanged and
     absent keys are untouched.  A key that ``source`` repeats fails the merge, as
     it would open two versions at once.  So does a run older than an open version
-    that it meets; :func:`scd2_place` takes such runs.
+    that it meets; :func:`scd2_place` takes such runs.  ``distinct`` tells that
+    no key is repeated, which saves the check.
     """
     at = F.lit(as_of).cast("timestamp")
-    src = require_distinct_keys(require_keys(source.select(key, *tracked), key, "history merge"), key)
+    src = require_keys(source.select(key, *tracked), key, "history merge")
+    if not distinct:
+        src = require_distinct_keys(src, key)
     if history is None:
         return src.select(key, *tracked, at.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
 

@@ -47,10 +47,11 @@ def approx_top_routes(spark: SparkSession, root: str, share: float = HEAVY_SHARE
     Route counts are exact (a map-side combined ``groupBy``), which meets any
     error bound; the total is one scalar aggregate.
     """
-    resolved = Build(spark, root, "top-routes").resolve(FLIGHTS).filter(F.col("flight_sk").isNotNull())
-    counts = resolved.groupBy(F.col("v_origin").alias("origin"), F.col("v_destination").alias("destination")) \
-        .agg(F.count(F.lit(1)).alias("bookings_estimate"))
-    total = resolved.count()
+    build = Build(spark, root, "top-routes")
+    resolved = build.resolve(FLIGHTS).filter(F.col("flight_sk").isNotNull())
+    routes = resolved.groupBy(F.col("v_origin").alias("origin"), F.col("v_destination").alias("destination"))
+    counts = materialize(routes.agg(F.count(F.lit(1)).alias("bookings_estimate")), build.path("route_counts"))
+    total = counts.agg(F.sum("bookings_estimate")).first()[0] or 0
     return counts.filter(F.col("bookings_estimate") >= F.lit(share * total))
 
 

@@ -9,7 +9,8 @@ from tarmac.operators.scd2 import classify_runs, require_keys, run_sources
 from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import ALL_HISTORY, _clean_expr, history_ctes, utc_date_sql, with_ctes
-from tarmac.session import prepare
+from tarmac.plans.warehouse import Warehouse
+from tarmac.session import new_run_dir, prepare
 from tarmac.sources.feeds import AIRPORTS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed
 
 AS_OF_DAY = "2025-02-15"
@@ -37,8 +38,13 @@ def snapshot_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    build = Build(spark, root, f"dim-{spec.entity}", fold=True)
-    return build.dimension(spec)
+    """Take one extract run after the other, replacing the stored dimension each time."""
+    rows, warehouse = read_feed(prepare(spark), root, spec), Warehouse(spark, new_run_dir(spark, f"dim-{spec.entity}"))
+    runs = [r[0] for r in rows.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
+    for number, run_at in enumerate(runs or [None]):  # a feed without rows gives an empty dimension
+        warehouse.add_runs(spec, rows.where(F.col("_ingested_at") == F.lit(run_at)), f"run={number}")
+        warehouse.publish(spec)
+    return warehouse.dimension(spec)
 
 
 def dim_passengers(spark: SparkSession, root: str) -> DataFrame:

@@ -190,7 +190,7 @@ def fold_runs(spark: SparkSession, sources: DataFrame, spec: FeedSpec, root: str
     closed_paths: list[str] = []
     for i, run_at in enumerate(runs):
         source = sources.filter(F.col("run_at") == F.lit(run_at)).drop("run_at")
-        merged = scd2_merge(open_versions, source, spec.key, spec.tracked, run_at)
+        merged = scd2_merge(open_versions, source, spec.key, spec.tracked, run_at, distinct=True)
         run_path = f"{root}/run_{i:04d}"
         write_table(merged.withColumn("open", F.col("valid_to").isNull()), run_path, partition_by=["open"])
         if path_exists(spark, f"{run_path}/open=false"):
@@ -198,14 +198,9 @@ def fold_runs(spark: SparkSession, sources: DataFrame, spec: FeedSpec, root: str
         open_path = f"{run_path}/open=true"
         open_versions = (spark.read.parquet(open_path).select(*columns) if path_exists(spark, open_path)
                          else None)
-    parts = [spark.read.parquet(p).select(*columns) for p in closed_paths]
-    if open_versions is not None:
-        parts.append(open_versions)
-    if not parts:
+    paths = closed_paths + ([open_path] if open_versions is not None else [])
+    if not paths:
         return sources.drop("run_at").limit(0).select(
             spec.key, *spec.tracked, F.lit(None).cast("timestamp").alias("valid_from"),
             F.lit(None).cast("timestamp").alias("valid_to"))
-    history = parts[0]
-    for p in parts[1:]:
-        history = history.unionByName(p)
-    return history
+    return spark.read.parquet(*paths).select(*columns)

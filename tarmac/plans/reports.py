@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from tarmac.functions import money_total
+from tarmac.functions import BOOKING_RULES, all_pass, money_total, to_money
 from tarmac.operators.ordered import max_gap
 from tarmac.operators.quantiles import exact_quantiles
 from tarmac.operators.sizing import broadcast_if_small
+from tarmac.plans import silver
 from tarmac.plans.pipeline import Build
 from tarmac.plans.sql_text import GOLD, SILVER
 from tarmac.session import prepare
 from tarmac.sources.tables import materialize
 from tarmac.operators.dedup import keep_last
-from tarmac.sources.feeds import AIRPORTS, ARRIVAL_ORDER, FLIGHTS, PASSENGERS, read_manifest
+from tarmac.sources.feeds import AIRPORTS, ARRIVAL_ORDER, BOOKINGS, FLIGHTS, PASSENGERS, read_feed, read_manifest
 
 REVENUE = "decimal(20,2)"
 TOP_PASSENGERS = 100
@@ -58,6 +59,33 @@ def revenue_by_airline_month(spark: SparkSession, root: str) -> DataFrame:
         F.col("v_airline").alias("airline"), _month()).agg(F.count(F.lit(1)).alias("bookings"), _revenue())
 
 
+def revenue_restatement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's revenue, as reported at its end, has moved since through late bookings and corrections.
+
+    A valid booking row stands from its arrival until the next valid row of that
+    booking arrives.  So one pass over each booking's rows tells which of them
+    stood at the end of its own month, and which stands now.  The reported
+    revenue plus late and correction revenue is the current revenue.
+    """
+    rows = silver.type_bookings(silver.drop_blank(read_feed(prepare(spark), root, BOOKINGS)))
+    valid = rows.filter(F.col("booking_date").isNotNull() & all_pass(BOOKING_RULES)).select(
+        "booking_id", F.trunc("booking_date", "month").alias("booking_month"), to_money("amount").alias("amount"), *ARRIVAL_ORDER)
+    until = F.lead("_ingested_at").over(Window.partitionBy("booking_id").orderBy(*ARRIVAL_ORDER))
+    closing = F.add_months("booking_month", 1).cast("timestamp")
+    standing = valid.withColumn("until", until).select(
+        "booking_id", "booking_month", F.when((F.col("_ingested_at") < closing) & (F.col("until").isNull() | (F.col("until") >= closing)), F.col("amount")).alias("reported"),
+        F.when(F.col("until").isNull(), F.col("amount")).alias("current"))
+    # at most one row of a booking stands at any time, so each maximum is a single amount
+    bookings = standing.groupBy("booking_id", "booking_month").agg(F.max("reported").alias("reported"), F.max("current").alias("current"))
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast(REVENUE)
+    late = F.when(F.col("reported").isNull(), F.col("current"))
+    months = bookings.filter("reported is not null or current is not null").groupBy("booking_month").agg(
+        F.count("reported").alias("reported_bookings"), total(F.col("reported")).alias("reported_revenue"), total(late).alias("late_revenue"),
+        F.count("current").alias("current_bookings"), total(F.col("current")).alias("current_revenue"))
+    moved = (F.col("current_revenue") - F.col("reported_revenue") - F.col("late_revenue")).cast(REVENUE)
+    return months.select("booking_month", "reported_bookings", "reported_revenue", "late_revenue", moved.alias("correction_revenue"), "current_bookings", "current_revenue")
+
+
 def bookings_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Bookings and revenue per origin-destination of the flight version valid on the booking date."""
     resolved = Build(spark, root, "bookings-route").resolve(FLIGHTS)
@@ -275,3 +303,27 @@ per_passenger AS (
 SELECT t.loyalty_tier, sum(p.n) AS bookings, CAST(sum(p.r) AS DECIMAL(20,2)) AS revenue, count(*) AS passengers
 FROM per_passenger p LEFT JOIN tiers t USING (passenger_id)
 GROUP BY t.loyalty_tier"""
+
+
+# The books at each month's end are built one by one here, and compared booking by booking.
+REVENUE_RESTATEMENT_BY_MONTH_SQL = SILVER + """,
+valid AS (
+  SELECT booking_id, date_trunc('month', booking_date)::DATE AS booking_month, amount::DECIMAL(10,2) AS amount, _ingested_at, _source_file, _line
+  FROM typed WHERE booking_date IS NOT NULL AND booking_id IS NOT NULL AND passenger_id IS NOT NULL AND airport_id IS NOT NULL
+    AND flight_id IS NOT NULL AND COALESCE(amount > 0, false)
+),
+ends AS (SELECT DISTINCT booking_month AS closed, timezone('UTC', (booking_month + INTERVAL 1 MONTH)::TIMESTAMP) AS at FROM valid),
+reported AS (
+  SELECT closed AS booking_month, booking_id, amount FROM (
+    SELECT e.closed, v.*, row_number() OVER (PARTITION BY e.closed, booking_id ORDER BY _ingested_at DESC, _source_file DESC, _line DESC) AS rn
+    FROM ends e JOIN valid v ON v._ingested_at < e.at) WHERE rn = 1 AND booking_month = closed
+),
+now AS (
+  SELECT booking_month, booking_id, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY _ingested_at DESC, _source_file DESC, _line DESC) AS rn FROM valid) WHERE rn = 1
+)
+SELECT booking_month, count(r.amount) AS reported_bookings, COALESCE(sum(r.amount), 0)::DECIMAL(20,2) AS reported_revenue,
+       COALESCE(sum(n.amount) FILTER (WHERE r.amount IS NULL), 0)::DECIMAL(20,2) AS late_revenue,
+       COALESCE(sum(COALESCE(n.amount, 0) - r.amount) FILTER (WHERE r.amount IS NOT NULL), 0)::DECIMAL(20,2) AS correction_revenue,
+       count(n.amount) AS current_bookings, COALESCE(sum(n.amount), 0)::DECIMAL(20,2) AS current_revenue
+FROM reported r FULL JOIN now n USING (booking_month, booking_id) GROUP BY booking_month"""

@@ -7,8 +7,8 @@ known columns as a map from name to text, the JSON text of any other columns
 exactly as it was delivered, and the file name, line number and landing time.
 A file whose header drifts (extra, missing or reordered columns) therefore
 lands without any schema change, and the bronze hop decides later which names
-are known.  A listed file without lines lands as one placeholder row, so that
-the trigger which reads it can be told.
+are known.  Every listed file also lands a placeholder row, so that a file
+without lines is seen by the trigger which reads it.
 
 Landing is one Spark job per call: rows of listed files are kept by a
 semi-join with the manifest, the field maps are built with JVM expressions,
@@ -57,12 +57,11 @@ def landed_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec) -> DataFra
                          "_ingested_at", F.lit(False).alias("placeholder"), F.col("_source_file").alias("file"))
 
 
-def empty_files(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """A placeholder in the landed layout for each listed file that has no rows."""
-    absent = manifest.join(rows.select(F.col("_source_file").alias("file_name")).distinct(), "file_name", "left_anti")
+def placeholders(manifest: DataFrame) -> DataFrame:
+    """A row in the landed layout for each listed file, so that files without rows are seen too."""
     known = {"_source_file": F.col("file_name"), "file": F.col("file_name"), "_ingested_at": F.col("landed_at"),
              "placeholder": F.lit(True)}
-    return absent.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA])
+    return manifest.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA])
 
 
 def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=None, before=None) -> int:
@@ -71,20 +70,19 @@ def land_files(spark: SparkSession, root: str, landing: str, entity: str, after=
     Returns the number of manifest entries in the window (metadata only).
     """
     spec = FEEDS[entity]
-    manifest = read_manifest(spark, root).filter(F.col("entity") == entity)
-    if after is not None:
+    manifest, rows = read_manifest(spark, root).filter(F.col("entity") == entity), read_feed(spark, root, spec)
+    if after is not None:  # a file's rows carry its landing time, so that only these are read
         manifest = manifest.filter(F.col("landed_at") >= F.lit(after).cast("timestamp"))
+        rows = rows.filter(F.col("_ingested_at") >= F.lit(after).cast("timestamp"))
     if before is not None:
         manifest = manifest.filter(F.col("landed_at") < F.lit(before).cast("timestamp"))
+        rows = rows.filter(F.col("_ingested_at") < F.lit(before).cast("timestamp"))
     if path_exists(spark, entity_dir(landing, spec)):  # a repeated landing adds nothing
         done = read_landed(spark, landing, spec, placeholders=True).select(F.col("file").alias("file_name")).distinct()
         manifest = manifest.join(done, "file_name", "left_anti")
-    rows = read_feed(spark, root, spec)
-    landed = landed_rows(rows, manifest, spec).unionByName(empty_files(rows, manifest))
-    # contiguous ranges of (file, line): sorting for the per-file write runs in
-    # parallel, and a very large file is written by several tasks
-    landed.repartitionByRange("file", "_line").write.mode("append").partitionBy("file") \
-        .parquet(entity_dir(landing, spec))
+    landed = landed_rows(rows, manifest, spec).unionByName(placeholders(manifest))
+    # rows are dealt out by file, and a very large file is split between tasks
+    landed.hint("rebalance", "file").write.mode("append").partitionBy("file").parquet(entity_dir(landing, spec))
     return manifest.count()
 
 

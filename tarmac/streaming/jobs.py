@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import money_total
 from tarmac.operators.asof import is_small
-from tarmac.operators.ordered import previous_max
 from tarmac.plans.pipeline import FACT_COLUMNS, Build, resolve_keys
 from tarmac.plans.sql_text import GOLD, SILVER, _clean_expr, title_case_sql
-from tarmac.session import read_text, write_text
+from tarmac.session import path_exists, read_text, write_text
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_manifest
 from tarmac.sources.landing import stream_landed
 from tarmac.streaming import hops
 from tarmac.streaming.chain import SILVER_LINEAGE, SILVER_SCHEMA, Chain
+from tarmac.streaming.lateness import count_days, day_counts
 
 
 SILVER_COLUMNS = SILVER_LINEAGE[:8]
@@ -235,29 +235,20 @@ def stream_file_quality(spark: SparkSession, root: str) -> DataFrame:
         F.col("accepted").cast("bigint"), F.col("quarantined").cast("bigint"))
 
 
-def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: int = LATENESS) -> DataFrame:
-    """Bookings per day under an event-time watermark with a lateness bound, and what it drops.
+def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: int = LATENESS, triggers=SCAN_TRIGGERS) -> DataFrame:
+    """Bookings per day on a stream that drops rows dated too long before the latest date seen, and how many it drops.
 
-    Micro-batches are the landed bookings files in landing order; a batch's
-    watermark is the latest event time (booking date) of all earlier batches
-    minus ``lateness_days``.  The watermark per file comes from a running
-    maximum over per-file maxima (one row per file, pre-aggregated), scanned
-    per landing day and carried across days; each accepted row is then
-    counted or dropped.
+    Files land in windows bounded by the trigger instants; each window is taken
+    through bronze and silver and then counted, on what the last one left.
     """
-    build = Build(spark, root, "late-rows")
-    rows = build.accepted.filter(F.col("booking_date").isNotNull()).select("booking_date", "_source_file")
-    files = read_manifest(build.spark, root).filter(F.col("entity") == "bookings").select(
-        F.col("file_name").alias("_source_file"), "landed_at")
-    per_file = rows.groupBy("_source_file").agg(F.max("booking_date").alias("latest"))
-    ordered = files.join(per_file, "_source_file", "left")
-    scanned = previous_max(ordered, "latest", ["landed_at", "_source_file"], F.to_date("landed_at"))
-    marks = scanned.select("_source_file", F.date_sub("previous_max", lateness_days).alias("watermark"))
-    judged = rows.join(marks, "_source_file")
-    late = F.col("watermark").isNotNull() & (F.col("booking_date") < F.col("watermark"))
-    return judged.groupBy("booking_date").agg(
-        F.count_if(~late).alias("bookings"), F.count_if(late).alias("dropped"))
-
+    chain, bounds = Chain(spark, root, "late-rows"), [None, *triggers, None]
+    table = chain.path("results", "days")
+    for after, before in zip(bounds, bounds[1:]):
+        chain.land("bookings", after, before)
+        chain.refresh("bookings")
+        if path_exists(chain.spark, chain.path("silver", "bookings")):  # nothing may have landed yet
+            count_days(_silver_stream(chain), table, chain.path("_checkpoints", "days"), lateness_days)
+    return day_counts(chain.spark, table)
 
 
 # Reference SQL (DuckDB over the raw tables) stating what each job returns.

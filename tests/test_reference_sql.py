@@ -48,6 +48,7 @@ CASES = {
 }
 
 MORE_CASES = {
+    "revenue_restatement_by_month": (reports.revenue_restatement_by_month, reports.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     "monthly_warehouse_refresh": (warehouse.monthly_warehouse_refresh, warehouse.MONTHLY_WAREHOUSE_REFRESH_SQL),
     "late_extract_backfill": (warehouse.late_extract_backfill, warehouse.LATE_EXTRACT_BACKFILL_SQL),
     "fact_partition_rewrite": (warehouse.fact_partition_rewrite, warehouse.FACT_PARTITION_REWRITE_SQL),

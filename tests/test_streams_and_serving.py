@@ -18,6 +18,7 @@ from tarmac.sources.landing import landed_rows, read_landed
 from tarmac.sources.schema import pin_schema, stored_schemas
 from tarmac.sources.serving import TableStore, multiset_diff, conform
 from tarmac.sources.tables import VersionedTable
+from tarmac.streaming.lateness import count_days, day_counts, open_days
 from tarmac.streaming.chain import Chain
 from tarmac.streaming.hops import align_to_schema, batch_writer
 from tarmac.streaming.jobs import SILVER_COLUMNS
@@ -144,7 +145,8 @@ def test_empty_files_are_landed_and_read_once(spark, sf, tmp_path):
     for _ in range(2):
         chain.land("airports")
     landed = read_landed(spark, chain.landing, AIRPORTS, placeholders=True).where("placeholder")
-    assert [(r._source_file, r.fields) for r in landed.collect()] == [(empty, None)]
+    files = [r.file_name for r in listed.where("entity = 'airports'").collect()]
+    assert sorted((r._source_file, r.fields) for r in landed.collect()) == sorted((name, None) for name in files)
     assert read_landed(spark, chain.landing, AIRPORTS).where(F.col("_source_file") == empty).isEmpty()
 
 
@@ -174,3 +176,23 @@ def test_a_pinned_schema_outlives_its_first_file(spark, sf, tmp_path):
     assert pin_schema(spark, str(tmp_path), "airports", location) == first
     stored = stored_schemas(spark, location).orderBy("position").collect()
     assert [(r.entity, r.column_name) for r in stored] == [("airports", name) for name in first.names]
+
+
+def test_finished_days_leave_the_state(spark, tmp_path):
+    """Made-up bookings, one file a day: each file brings today's, one within the bound, and one too late."""
+    source, table, checkpoint = str(tmp_path / "silver"), str(tmp_path / "days"), str(tmp_path / "checkpoint")
+    schema = "booking_date date, _source_file string, _ingested_at timestamp"
+    first = dt.date(2024, 1, 1)
+    for batch in range(5):  # each call is a restart on the same checkpoint
+        rows = []
+        for day in range(batch * 4, batch * 4 + 4):
+            landed = dt.datetime(2024, 1, 1, 6) + dt.timedelta(days=day)
+            rows += [(first + dt.timedelta(days=day - late), f"f{day:03}", landed) for late in (0, 4, 5)] + [(None, f"f{day:03}", landed)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        count_days(spark.readStream.schema(schema).parquet(source), table, checkpoint, lateness_days=3)
+        state = open_days(spark, table, batch).collect()
+        assert 0 < len(state) <= 4 and min(r.booking_date for r in state) >= first + dt.timedelta(days=batch * 4)
+    found = {r.booking_date: (r.bookings, r.dropped) for r in day_counts(spark, table).collect()}
+    # the mark behind file n is day n - 1 - 3, which a row dated n - 4 just meets
+    assert found[first + dt.timedelta(days=10)] == (2, 1) and found[first + dt.timedelta(days=19)] == (1, 0)
+    assert sum(b for b, _ in found.values()) == 41 and sum(d for _, d in found.values()) == 19
