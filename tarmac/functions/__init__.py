@@ -10,6 +10,7 @@ from tarmac.functions.rules import (
     all_pass,
     broken_rules,
     fail_fast,
+    observe_rules,
     rule_counts,
 )
 from tarmac.functions.text import parse_amount, parse_iso_date, title_case
@@ -23,6 +24,7 @@ __all__ = [
     "broken_rules",
     "fail_fast",
     "money_total",
+    "observe_rules",
     "parse_amount",
     "parse_iso_date",
     "rule_counts",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # The five rules every silver booking must pass, by name.
@@ -73,3 +73,13 @@ def rule_counts(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return agg.selectExpr(
         f"stack({len(names)}, {stacked}) as (rule, predicate, failing_rows)"
     )
+
+
+def observe_rules(checked: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """Count the rows that break each rule while ``checked`` is written, without another pass.
+
+    ``checked`` has ``failed_rules`` (see :func:`broken_rules`).  Write the returned
+    rows; ``get`` of the observation then maps each rule to its count.
+    """
+    counts = Observation()
+    return checked.observe(counts, *[F.count_if(F.array_contains("failed_rules", n)).alias(n) for n in sorted(rules)]), counts

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.partitions import upsert_partitions
 from tarmac.operators.scd2 import scd2_merge, scd2_place, scd2_rebuild
+from tarmac.plans.quality import booking_rule_report
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feeds import BOOKINGS, DIMENSIONS
 from tarmac.sources.tables import materialize
@@ -106,6 +107,7 @@ def test_refreshes_persist_and_repeat_without_change(spark, sf, tmp_path):
         assert len([x for x in os.listdir(f"{folder}/{table}") if x.startswith("v")]) <= 2  # one of each process
     whole = Warehouse(spark, str(tmp_path / "whole"))
     whole.refresh(whole.feeds(sf))
+    assert whole.broken_rules == {r.rule: r.failing_rows for r in booking_rule_report(spark, sf).collect()}
     expected = state(whole)
     assert found[0] == expected[0] and found[2:] == expected[2:]
     dated = [x for x in expected[1] if "booking_date=None" not in x]  # undated bookings come with the first load only
