@@ -57,11 +57,13 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """The current version; a known ``schema`` saves looking it up in the files."""
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.version_path(version))
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and make it current."""
