@@ -129,6 +129,20 @@ def fact_cte(name: str = "fact", source: str = "silver", suffix: str = "") -> st
 )"""
 
 
+def latest_changes_cte(where: str = "TRUE", suffix: str = "") -> str:
+    """A CTE ``latest_changes`` (with ``suffix``): each booking's latest valid row of ``booking_change_rows``."""
+    return f"""
+latest_changes{suffix} AS (
+  SELECT * FROM (
+    SELECT booking_id, passenger_id, flight_id, airport_id, {parse_amount_sql('amount')} AS amount,
+           {parse_date_sql('booking_date')} AS booking_date, _source_file, _line, _ingested_at
+    FROM booking_change_rows WHERE {where})
+  WHERE booking_id IS NOT NULL AND passenger_id IS NOT NULL AND airport_id IS NOT NULL
+    AND flight_id IS NOT NULL AND COALESCE(amount > 0, false)
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY _ingested_at DESC, _source_file DESC, _line DESC) = 1
+)"""
+
+
 FACT_CTE = fact_cte()
 
 

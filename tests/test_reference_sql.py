@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tarmac.plans import history, incremental, ingest, quality, reports, serving, star, warehouse
+from tarmac.plans import customers, history, incremental, ingest, quality, reports, serving, star, warehouse
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -48,6 +48,9 @@ CASES = {
 }
 
 MORE_CASES = {
+    "passenger_retention_cohorts": (customers.passenger_retention_cohorts, customers.PASSENGER_RETENTION_COHORTS_SQL),
+    "destination_affinity": (customers.destination_affinity, customers.DESTINATION_AFFINITY_SQL),
+    "serving_change_export": (serving.serving_change_export, serving.SERVING_CHANGE_EXPORT_SQL),
     "revenue_restatement_by_month": (reports.revenue_restatement_by_month, reports.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     "monthly_warehouse_refresh": (warehouse.monthly_warehouse_refresh, warehouse.MONTHLY_WAREHOUSE_REFRESH_SQL),
     "late_extract_backfill": (warehouse.late_extract_backfill, warehouse.LATE_EXTRACT_BACKFILL_SQL),
@@ -96,7 +99,7 @@ def test_matches_reference_sql(spark, sf, name):
 
 
 ODD_CASES = ["quarantine_bookings", "booking_rule_report", "dedup_latest_booking", "booking_corrections",
-             "airport_daily_bookings", "passenger_spend_summary", "title_case_map", "feed_freshness"]
+             "airport_daily_bookings", "passenger_retention_cohorts", "passenger_spend_summary", "title_case_map", "feed_freshness"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
