@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tarmac.functions import money_total
 from tarmac.operators.asof import is_small
 from tarmac.plans.pipeline import FACT_COLUMNS, Build, resolve_keys
-from tarmac.plans.sql_text import GOLD, SILVER, _clean_expr, title_case_sql
+from tarmac.plans.sql_text import GOLD, SILVER, _clean_expr, parse_amount_sql, parse_date_sql, title_case_sql
 from tarmac.session import path_exists, read_text, write_text
-from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_manifest
+from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed, read_manifest, read_table
 from tarmac.sources.landing import stream_landed
 from tarmac.streaming import hops
 from tarmac.streaming.chain import SILVER_LINEAGE, SILVER_SCHEMA, Chain
 from tarmac.streaming.lateness import count_days, day_counts
+from tarmac.streaming.ledger import Ledger, arrivals
 
 
 SILVER_COLUMNS = SILVER_LINEAGE[:8]
@@ -251,6 +252,23 @@ def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: in
     return day_counts(chain.spark, table)
 
 
+def booking_ledger(spark: SparkSession, root: str, triggers=SCAN_TRIGGERS) -> DataFrame:
+    """Every booking and every later change as ledger entries, by whose sum each month's revenue can be traced.
+
+    Rows land in windows bounded by the trigger instants; after each window a
+    new stream goes on from where the last one stopped.
+    """
+    chain, bounds = Chain(spark, root, "ledger"), [None, *triggers, None]
+    rows = arrivals(read_feed(chain.spark, root, BOOKINGS), read_table(chain.spark, root, "booking_change_rows"))
+    for number, (after, before) in enumerate(zip(bounds, bounds[1:])):
+        window = rows if after is None else rows.where(F.col("arrived_at") >= F.lit(after).cast("timestamp"))
+        window = window if before is None else window.where(F.col("arrived_at") < F.lit(before).cast("timestamp"))
+        ledger = Ledger(chain.spark, chain.path("ledger"))
+        ledger.land(window, f"window={number}")
+        ledger.run()
+    return ledger.read()
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each job returns.
 BRONZE_BOOKINGS_SQL = "SELECT * FROM booking_rows"
 BRONZE_PASSENGERS_SQL = "SELECT * FROM passenger_rows"
@@ -328,3 +346,34 @@ SELECT s.booking_date,
        count(*) FILTER (WHERE COALESCE(s.booking_date < m.watermark, false)) AS dropped
 FROM silver s JOIN marks m ON m.file_name = s._source_file
 WHERE s.booking_date IS NOT NULL GROUP BY s.booking_date"""
+
+# A booking's standings in order of arrival; where one differs from the last, it posts its entries.
+BOOKING_LEDGER_SQL = SILVER + f""",
+changes AS (
+  SELECT booking_id, passenger_id, flight_id, airport_id, {parse_amount_sql('amount')} AS amount,
+         {parse_date_sql('booking_date')} AS booking_date, _ingested_at, _source_file, _line
+  FROM booking_change_rows),
+standings AS (
+  SELECT booking_id, 1 AS kind, amount, booking_date, _ingested_at, _source_file, _line FROM changes
+  WHERE booking_id IS NOT NULL AND passenger_id IS NOT NULL AND airport_id IS NOT NULL
+    AND flight_id IS NOT NULL AND COALESCE(amount > 0, false)
+  UNION ALL
+  SELECT booking_id, 0, amount, booking_date, _ingested_at, _source_file, _line FROM silver s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM changes c WHERE c.booking_id = s.booking_id AND c._ingested_at < s._ingested_at AND c.passenger_id IS NOT NULL
+      AND c.airport_id IS NOT NULL AND c.flight_id IS NOT NULL AND COALESCE(c.amount > 0, false))),
+valued AS (
+  SELECT booking_id, kind, _ingested_at AS arrived, _source_file AS file, _line AS line, CAST(amount AS DECIMAL(10,2)) AS amount,
+         CAST(date_trunc('month', booking_date) AS DATE) AS month FROM standings),
+steps AS (
+  SELECT *, lag(month) OVER w AS old_month, lag(amount) OVER w AS old_amount, lag(kind) OVER w IS NULL AS opens
+  FROM valued WINDOW w AS (PARTITION BY booking_id ORDER BY arrived, kind, file, line)),
+posted AS (
+  SELECT booking_id, arrived, kind, file, line, 0 AS part, old_month AS month, CAST(-old_amount AS DECIMAL(10,2)) AS amount
+  FROM steps WHERE NOT opens AND (old_month IS DISTINCT FROM month OR old_amount <> amount)
+  UNION ALL
+  SELECT booking_id, arrived, kind, file, line, 1, month, amount
+  FROM steps WHERE opens OR old_month IS DISTINCT FROM month OR old_amount <> amount)
+SELECT booking_id, CAST(row_number() OVER (PARTITION BY booking_id ORDER BY arrived, kind, file, line, part) AS INTEGER) AS entry_no,
+       arrived AS posted_at, month AS booking_month, amount
+FROM posted"""

@@ -48,6 +48,7 @@ CASES = {
 }
 
 MORE_CASES = {
+    "booking_ledger": (jobs.booking_ledger, jobs.BOOKING_LEDGER_SQL),
     "passenger_retention_cohorts": (customers.passenger_retention_cohorts, customers.PASSENGER_RETENTION_COHORTS_SQL),
     "destination_affinity": (customers.destination_affinity, customers.DESTINATION_AFFINITY_SQL),
     "serving_change_export": (serving.serving_change_export, serving.SERVING_CHANGE_EXPORT_SQL),
