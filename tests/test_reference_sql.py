@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tarmac.plans import customers, history, incremental, ingest, quality, reports, serving, star, warehouse
+from tarmac.plans import customers, erasure, history, incremental, ingest, quality, reports, serving, star, warehouse
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -48,6 +48,7 @@ CASES = {
 }
 
 MORE_CASES = {
+    "passenger_erasure": (erasure.passenger_erasure, erasure.PASSENGER_ERASURE_SQL),
     "booking_ledger": (jobs.booking_ledger, jobs.BOOKING_LEDGER_SQL),
     "passenger_retention_cohorts": (customers.passenger_retention_cohorts, customers.PASSENGER_RETENTION_COHORTS_SQL),
     "destination_affinity": (customers.destination_affinity, customers.DESTINATION_AFFINITY_SQL),
