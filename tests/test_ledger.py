@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tarmac.streaming.ledger import Ledger, arrivals
+from tarmac.streaming.ledger import ARRIVALS, ENTRIES, Ledger, arrivals, post, standings
 
 RAW = """booking_id string, passenger_id string, flight_id string, airport_id string, amount string, booking_date string,
     _source_file string, _line int, _ingested_at timestamp"""
@@ -36,3 +36,9 @@ def test_entries_follow_changes_over_restarts(spark, tmp_path):
         ("early", 1, 2, None, 7), ("early", 2, 6, None, -7), ("early", 3, 6, JAN, 7),
         ("x", 1, 1, JAN, 10), ("x", 2, 4, JAN, -10), ("x", 3, 4, FEB, 12), ("x", 4, 5, FEB, -12), ("x", 5, 5, JAN, 10),
     ])
+
+
+def test_posting_runs_no_python_per_booking(spark):
+    arrived, entries = spark.createDataFrame([], ARRIVALS), spark.createDataFrame([], ENTRIES)
+    plan = post(arrived, standings(entries))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
