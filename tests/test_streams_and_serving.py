@@ -150,6 +150,20 @@ def test_empty_files_are_landed_and_read_once(spark, sf, tmp_path):
     assert read_landed(spark, chain.landing, AIRPORTS).where(F.col("_source_file") == empty).isEmpty()
 
 
+def test_many_small_files_are_stored_together(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    names = [f"airports/{i}.csv" for i in range(60)]
+    spark.createDataFrame([(n, "airports", at, "airport_id") for n in names],
+                          "file_name string, entity string, landed_at timestamp, header string").write.parquet(f"{tmp_path}/landed_files.parquet")
+    spark.createDataFrame([(f"A{i}", "x", "y", "z", None, n, 2, at) for i, n in enumerate(names)], """airport_id string, airport_name string,
+        city string, country string, _rescued_data string, _source_file string, _line int, _ingested_at timestamp""").write.parquet(f"{tmp_path}/airport_rows.parquet")
+    chain = Chain(spark, str(tmp_path), "test-small-files", work=f"{tmp_path}/work")
+    chain.land("airports")
+    assert len(list(tmp_path.glob("work/landing/airports/**/*.parquet"))) < len(names) / 2
+    landed = read_landed(spark, chain.landing, AIRPORTS)
+    assert sorted(r[0] for r in landed.select("file").collect()) == sorted(names)
+
+
 def test_rescued_text_reaches_bronze_unchanged(spark, sf):
     texts = ['{"a":1}', '{"a":null}', '{"a":"1","a":"2"}', '{"a":', None]  # made up, some deliberately malformed
     one = read_feed(spark, sf, AIRPORTS).limit(1).drop("_rescued_data")
