@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import BOOKING_RULES, fail_fast, parse_amount, parse_iso_date, title_case
 from tarmac.operators.asof import join_as_of
+from tarmac.operators.dedup import keep_first
 from tarmac.operators.scd2 import as_of_history, classify_runs, scd2_merge, scd2_rebuild
 from tarmac.operators.upsert import high_water_mark, newer_than, upsert
 from tarmac.plans import silver
@@ -320,3 +321,12 @@ def test_history_merge_fails_on_a_repeated_key(spark):
     history = scd2_merge(None, source.where("name <> 'c'"), "id", ["name"], "2025-01-01")
     with pytest.raises(Exception, match="repeated id p1"):
         scd2_merge(history, source, "id", ["name"], "2025-02-01").collect()
+
+
+def test_keeping_one_row_per_key_sorts_nothing_before_the_shuffle(spark, tmp_path):
+    spark.createDataFrame([("a", 1, 2), ("a", 2, 1), (None, 1, 1), (None, 1, 1), (None, 2, 1)], "k string, line int, at int").write.parquet(f"{tmp_path}/t")
+    kept = keep_first(spark.read.parquet(f"{tmp_path}/t"), ["k"], ["at"], null_identity=["line"])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, kept.sparkSession.createDataFrame(
+        [("a", 2, 1), (None, 1, 1), (None, 2, 1)], "k string, line int, at int").collect()))
