@@ -210,3 +210,11 @@ def test_finished_days_leave_the_state(spark, tmp_path):
     # the mark behind file n is day n - 1 - 3, which a row dated n - 4 just meets
     assert found[first + dt.timedelta(days=10)] == (2, 1) and found[first + dt.timedelta(days=19)] == (1, 0)
     assert sum(b for b, _ in found.values()) == 41 and sum(d for _, d in found.values()) == 19
+
+
+def test_tables_are_compared_in_one_pass_over_both(spark):
+    gold = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, v int")
+    served = spark.createDataFrame([("a", 1), ("b", None), ("b", None), (None, 3)], "k string, v int")
+    diff = multiset_diff(gold, served)
+    assert "Join" not in diff._jdf.queryExecution().executedPlan().toString()
+    assert tuple(diff.first()) == (4, 4, 2, 2)
