@@ -59,6 +59,22 @@ def test_upserts_cut_short_are_put_right(spark, tmp_path):
     assert rows(upsert_partitions(moved, path, "id", "month", str(tmp_path / "2"))) == {("a", 1.0, FEB), ("b", 1.0, FEB)}
 
 
+def test_rows_that_stay_in_their_month_are_looked_for_there_only(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    upsert_partitions(spark.createDataFrame([("a", 1.0, JAN), ("b", 1.0, FEB)], SCHEMA), path, "id", "month", str(tmp_path / "1"))
+    (tmp_path / "fact" / "month=2024-02-01" / "part-broken.parquet").write_bytes(b"made up for this test: reading it fails")
+    changes = spark.createDataFrame([("a", 2.0, JAN), ("c", 1.0, JAN)], SCHEMA)
+    table = upsert_partitions(changes, path, "id", "month", str(tmp_path / "2"), settled=True)
+    assert rows(table.where(F.col("month") == JAN)) == {("a", 2.0, JAN), ("c", 1.0, JAN)}
+
+
+def test_a_null_that_changes_places_is_a_change(spark, tmp_path):
+    path, schema = str(tmp_path / "fact"), "id string, old_code string, new_code string, month date"
+    upsert_partitions(spark.createDataFrame([("a", "x", None, JAN)], schema), path, "id", "month", str(tmp_path / "1"))
+    table = upsert_partitions(spark.createDataFrame([("a", None, "x", JAN)], schema), path, "id", "month", str(tmp_path / "2"))
+    assert [tuple(r) for r in table.collect()] == [("a", None, "x", JAN)]
+
+
 def random_runs(seed: int) -> list[tuple]:
     draw = random.Random(seed)
     return [(dt.datetime(2024, month, 1), key, draw.choice("xy"))
