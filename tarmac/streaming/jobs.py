@@ -21,7 +21,7 @@ from tarmac.session import path_exists, read_text, write_text
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, FeedSpec, read_feed, read_manifest, read_table
 from tarmac.sources.landing import stream_landed
 from tarmac.streaming import hops
-from tarmac.streaming.chain import SILVER_LINEAGE, SILVER_SCHEMA, Chain
+from tarmac.streaming.chain import SILVER_LINEAGE, Chain
 from tarmac.streaming.lateness import count_days, day_counts
 from tarmac.streaming.ledger import Ledger, arrivals
 
@@ -149,11 +149,6 @@ def silver_passengers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # running aggregates -------------------------------------------------------------------
-def _silver_stream(chain: Chain) -> DataFrame:
-    return (chain.spark.readStream.schema(SILVER_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(chain.path("silver", "bookings")))
-
-
 def _running(chain: Chain, name: str, aggregated: DataFrame) -> DataFrame:
     """Keep a complete-mode aggregate up to date in a table; return the table."""
     target = chain.path("results", name)
@@ -173,7 +168,7 @@ def stream_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
     chain = Chain(spark, root, "stream-daily")
     chain.land("bookings")
     chain.refresh("bookings")
-    agg = _silver_stream(chain).groupBy("booking_date").agg(
+    agg = chain.silver_bookings_stream().groupBy("booking_date").agg(
         F.count(F.lit(1)).alias("bookings"), money_total("amount").cast("decimal(20,2)").alias("revenue"))
     return _running(chain, "daily_bookings", agg)
 
@@ -183,7 +178,7 @@ def stream_revenue_by_airport(spark: SparkSession, root: str) -> DataFrame:
     chain = Chain(spark, root, "stream-airport")
     chain.land("bookings")
     chain.refresh("bookings")
-    agg = _silver_stream(chain).groupBy("airport_id").agg(
+    agg = chain.silver_bookings_stream().groupBy("airport_id").agg(
         F.count(F.lit(1)).alias("bookings"), money_total("amount").cast("decimal(20,2)").alias("revenue"),
         F.max("_ingested_at").alias("last_ingested_at"))
     return _running(chain, "revenue_by_airport", agg)
@@ -202,7 +197,7 @@ def stream_fact_bookings(spark: SparkSession, root: str) -> DataFrame:
     build = Build(chain.spark, root, work=chain.path("gold"))
     dims = {spec.entity: build.dimension(spec) for spec in DIMENSIONS}
     small = {name: is_small(d) for name, d in dims.items()}
-    stream = _silver_stream(chain).select("booking_id", "passenger_id", "flight_id", "airport_id", "amount",
+    stream = chain.silver_bookings_stream().select("booking_id", "passenger_id", "flight_id", "airport_id", "amount",
                                           "booking_date")
     resolved = resolve_keys(stream, dims, small=small, split_hot=False).select(*FACT_COLUMNS)
     target = chain.path("gold", "fact_stream")
@@ -248,7 +243,7 @@ def stream_late_rows_watermark(spark: SparkSession, root: str, lateness_days: in
         chain.land("bookings", after, before)
         chain.refresh("bookings")
         if path_exists(chain.spark, chain.path("silver", "bookings")):  # nothing may have landed yet
-            count_days(_silver_stream(chain), table, chain.path("_checkpoints", "days"), lateness_days)
+            count_days(chain.silver_bookings_stream(), table, chain.path("_checkpoints", "days"), lateness_days)
     return day_counts(chain.spark, table)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.upsert import upsert
 from tarmac.plans import quality
 from tarmac.plans.pipeline import Build
+from tarmac.session import path_exists
 from tarmac.sources.feeds import AIRPORTS, BOOKINGS, PASSENGERS, read_feed
 from tarmac.sources.landing import landed_rows, read_landed
 from tarmac.sources.schema import pin_schema, stored_schemas
@@ -218,3 +219,20 @@ def test_tables_are_compared_in_one_pass_over_both(spark):
     diff = multiset_diff(gold, served)
     assert "Join" not in diff._jdf.queryExecution().executedPlan().toString()
     assert tuple(diff.first()) == (4, 4, 2, 2)
+
+
+def test_only_first_seen_keys_are_written(spark, tmp_path):
+    write = batch_writer({"rows": lambda b: b}, {"rows": str(tmp_path)}, lambda b: b, ("id", "file", "line"))
+    for number, rows in enumerate([[("a", "f", 1), (None, "f", 2)], [("a", "g", 1), ("b", "g", 2), (None, "f", 2), (None, "g", 3)], [("b", "h", 1)]]):
+        for _ in range(2):  # a replayed batch isn't compared with itself
+            write(spark.createDataFrame(rows, "id string, file string, line int"), number)
+    written = spark.read.parquet(str(tmp_path)).select("id", "file", "line", "batch_id").collect()
+    assert set(map(tuple, written)) == {("a", "f", 1, 0), (None, "f", 2, 0), ("b", "g", 2, 1), (None, "g", 3, 1)} and len(written) == 4
+
+
+def test_silver_bookings_hold_no_second_copy_in_state(spark, sf):
+    chain = Chain(spark, sf, "test-stateless")
+    chain.land("bookings", before=SPLIT)
+    chain.refresh("bookings")
+    assert chain.silver_bookings().count() and chain.quarantine().count()
+    assert not path_exists(spark, chain.path("_checkpoints", "silver_bookings", "state"))
