@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import partitions
 from tarmac.operators.partitions import upsert_partitions
 from tarmac.operators.scd2 import scd2_merge, scd2_place, scd2_rebuild
 from tarmac.plans.quality import booking_rule_report
@@ -145,3 +146,15 @@ def test_late_runs_arrive_in_any_order(spark, sf, tmp_path):
     whole = Warehouse(spark, str(tmp_path / "whole"))
     whole.refresh(whole.feeds(sf))
     assert found[0] == found[1] == state(whole)
+
+
+@pytest.mark.parametrize("most, small_file", [(1, 0), (1, 200_000), (100, 0)])
+def test_large_partitions_are_rewritten_a_few_at_a_time(spark, tmp_path, monkeypatch, most, small_file):
+    monkeypatch.setattr(partitions, "DEFAULT_MAX_ROWS", most)
+    monkeypatch.setattr(partitions, "SMALL_FILE_ROWS", small_file)
+    path, months = str(tmp_path / "fact"), [JAN, FEB, MAR, None]
+    stored = {f"{i}": (f"{i}", float(i), months[i % 4]) for i in range(40)}
+    moved = {f"{i}": (f"{i}", -1.0, months[i % 3]) for i in [*range(0, 40, 5), 50, 51]}
+    for number, changes in enumerate([stored, moved]):
+        table = upsert_partitions(spark.createDataFrame(list(changes.values()), SCHEMA), path, "id", "month", str(tmp_path / f"{number}"))
+    assert rows(table) == set((stored | moved).values())
