@@ -3,7 +3,9 @@
 Sketches are Spark's built-in mergeable aggregates: HyperLogLog++ for
 distinct counts and the Greenwald-Khanna quantile summary behind
 ``percentile_approx``.  Both combine map-side, so a hot airport or airline
-is summarised in every task and only fixed-size sketches are shuffled.
+is summarised in every task and only fixed-size sketches are shuffled.  A
+distinct-count sketch takes about 12 kB, so the rows of other airports are brought
+together first: no task then holds a sketch of every airport.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.asof import SALTS, hot_keys
 from tarmac.plans.pipeline import Build
 from tarmac.sources.feeds import AIRPORTS, FLIGHTS, read_feed
 from tarmac.sources.tables import materialize
@@ -24,10 +27,16 @@ FORECAST_DAYS = 28
 HALF_LIFE_WEEKS = 8  # after so many weeks, a day counts half as much for the forecast
 
 
+def gathered(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """``rows`` with those of a key in one task; hot keys are spread over several by ``member``."""
+    spread = F.when(F.col(key).isin(hot_keys(rows, key)), F.pmod(F.xxhash64(member), F.lit(SALTS)))
+    return rows.repartition(key, spread)
+
+
 def approx_distinct_passengers_by_airport(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct passengers per airport id (about 1% standard error)."""
-    silver = Build(spark, root, "approx-distinct").silver_bookings
-    return silver.groupBy("airport_id").agg(
+    visits = Build(spark, root, "approx-distinct").silver_bookings.select("airport_id", "passenger_id")
+    return gathered(visits, "airport_id", "passenger_id").groupBy("airport_id").agg(
         F.approx_count_distinct("passenger_id", DISTINCT_RSD).cast("bigint").alias("passengers_estimate"))
 
 

@@ -66,3 +66,15 @@ def test_ingest_lag_quantiles_rank_error(spark, sf):
         assert r.bookings == len(values)
         for p, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert _rank_ok(values, p, v)
+
+
+def test_only_hot_keys_are_spread_over_tasks(spark):
+    rows = spark.range(4000).selectExpr("if(id < 2000, 'hub', concat('a', id % 400)) as airport_id", "id as passenger_id").repartition(8)
+    # a fixed number of tasks, as adaptive execution would join such small ones
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = approx.gathered(rows, "airport_id", "passenger_id").groupBy("airport_id").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
+        found = dict(tuple(r) for r in tasks.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found.pop("hub") > 1 and len(found) == 400 and set(found.values()) == {1}
