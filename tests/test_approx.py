@@ -73,7 +73,8 @@ def test_only_hot_keys_are_spread_over_tasks(spark):
     # a fixed number of tasks, as adaptive execution would join such small ones
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        tasks = approx.gathered(rows, "airport_id", "passenger_id").groupBy("airport_id").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
+        tasks = approx.gathered(rows, "airport_id", "passenger_id").select("airport_id", F.spark_partition_id().alias("task")) \
+            .groupBy("airport_id").agg(F.count_distinct("task"))
         found = dict(tuple(r) for r in tasks.collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
